@@ -76,8 +76,12 @@ def parse_lines(lines: DataFrame, columns=INCIDENT_COLUMNS) -> ParsedLines:
     ``records``: file_name, line_no and one column per entry of ``columns``.
     ``quarantine``: file_name, line_no, line and a reason for malformed lines.
     """
+    return parse_marked_lines(mark_headers(lines.select("file_name", "line_no", "line")), columns)
+
+
+def parse_marked_lines(marked: DataFrame, columns=INCIDENT_COLUMNS) -> ParsedLines:
+    """As ``parse_lines`` for lines that already carry ``is_header``."""
     n = len(columns)
-    marked = mark_headers(lines.select("file_name", "line_no", "line"))
     body = marked.where(~F.col("is_header") & (F.col("line") != ""))
     well_formed = F.col("line").rlike(LINE_SHAPE)
     checked = body.select(
