@@ -44,7 +44,7 @@ _P = "_geo_"
 
 # Nested projection levels per SQL statement; the analyzer resolves one
 # level per iteration and stops at a fixed iteration budget.
-_LEVELS_PER_STATEMENT = 24
+_LEVELS_PER_STATEMENT = 40
 _DEG = math.pi / 180.0
 
 
@@ -66,21 +66,21 @@ def _v(name: str) -> str:
 
 def _sigma_levels(k: int) -> list[dict[str, str]]:
     """Levels computing sigma, alpha and 2*sigma_m terms from lambda_k."""
+    lam, ca2 = _v(f"lam{k}"), f"(1D - {_v(f'sa{k}')} * {_v(f'sa{k}')})"
     return [
-        {f"sl{k}": f"sin({_v(f'lam{k}')})", f"cl{k}": f"cos({_v(f'lam{k}')})"},
         {
-            f"ss{k}": f"sqrt(power({_v('cu2')} * {_v(f'sl{k}')}, 2) + "
-            f"power({_v('cu1')} * {_v('su2')} - {_v('su1')} * {_v('cu2')} * {_v(f'cl{k}')}, 2))",
-            f"cs{k}": f"{_v('su1')} * {_v('su2')} + {_v('cu1')} * {_v('cu2')} * {_v(f'cl{k}')}",
+            f"ss{k}": f"sqrt(power({_v('cu2')} * sin({lam}), 2) + "
+            f"power({_v('cu1')} * {_v('su2')} - {_v('su1')} * {_v('cu2')} * cos({lam}), 2))",
+            f"cs{k}": f"{_v('su1')} * {_v('su2')} + {_v('cu1')} * {_v('cu2')} * cos({lam})",
         },
         {
             f"sg{k}": f"atan2({_v(f'ss{k}')}, {_v(f'cs{k}')})",
-            f"sa{k}": f"CASE WHEN {_v(f'ss{k}')} != 0 THEN {_v('cu1')} * {_v('cu2')} * {_v(f'sl{k}')} / {_v(f'ss{k}')} ELSE 0D END",
+            f"sa{k}": f"CASE WHEN {_v(f'ss{k}')} != 0 THEN {_v('cu1')} * {_v('cu2')} * sin({lam}) / {_v(f'ss{k}')} ELSE 0D END",
         },
-        {f"ca2{k}": f"1D - power({_v(f'sa{k}')}, 2)"},
         {
-            f"c2m{k}": f"CASE WHEN {_v(f'ca2{k}')} != 0 THEN {_v(f'cs{k}')} - 2D * {_v('su1')} * {_v('su2')} / {_v(f'ca2{k}')} ELSE 0D END",
-            f"cc{k}": f"{WGS84_F!r}D / 16D * {_v(f'ca2{k}')} * (4D + {WGS84_F!r}D * (4D - 3D * {_v(f'ca2{k}')}))",
+            f"ca2{k}": ca2,
+            f"c2m{k}": f"CASE WHEN {ca2} != 0 THEN {_v(f'cs{k}')} - 2D * {_v('su1')} * {_v('su2')} / {ca2} ELSE 0D END",
+            f"cc{k}": f"{WGS84_F!r}D / 16D * {ca2} * (4D + {WGS84_F!r}D * (4D - 3D * {ca2}))",
         },
     ]
 
@@ -117,12 +117,10 @@ def geodesic_levels(lat1: str, lon1: str, lat2: str, lon2: str, updates: int) ->
     for k in range(updates):
         levels += _sigma_levels(k)
         levels.append(_lambda_level(k))
-        levels.append(("L", "su1", "cu1", "su2", "cu2", f"lam{k}", f"lam{k + 1}"))
     n = updates
     levels += _sigma_levels(n)
     e2 = (WGS84_A**2 - WGS84_B**2) / WGS84_B**2
-    levels.append({"usq": f"{_v(f'ca2{n}')} * {e2!r}D"})
-    u2 = _v("usq")
+    u2 = f"({_v(f'ca2{n}')} * {e2!r}D)"
     levels.append(
         {
             "A": f"1D + {u2} / 16384D * (4096D + {u2} * (-768D + {u2} * (320D - 175D * {u2})))",

@@ -50,28 +50,35 @@ class StationSet:
     def __len__(self) -> int:
         return len(self.rows)
 
+    def _sql_array(self, items: list[str]) -> Column:
+        # One SQL expression for the whole literal: parsed once, however
+        # many stations there are.
+        return F.expr(f"array({', '.join(items)})")
+
     def array(self) -> Column:
         """Literal array of struct(idx, prec, lat, lon)."""
-        return F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("idx"),
-                    F.lit(r["prec"]).cast("bigint").alias("prec"),
-                    F.lit(r["lat"]).cast("double").alias("lat"),
-                    F.lit(r["lon"]).cast("double").alias("lon"),
-                )
+        return self._sql_array(
+            [
+                f"named_struct('idx', {i}, 'prec', CAST({int(r['prec'])} AS BIGINT), "
+                f"'lat', CAST({float(r['lat'])!r} AS DOUBLE), 'lon', CAST({float(r['lon'])!r} AS DOUBLE))"
                 for i, r in enumerate(self.rows)
             ]
         )
 
     def prec_at(self, idx: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(r["prec"]).cast("bigint") for r in self.rows]), idx + 1)
+        return F.element_at(self.precs(), idx + 1)
 
     def division_at(self, idx: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(r["division"]) for r in self.rows]), idx + 1)
+        return F.element_at(self._sql_array([_sql_text(r["division"]) for r in self.rows]), idx + 1)
 
     def precs(self) -> Column:
-        return F.array(*[F.lit(r["prec"]).cast("bigint") for r in self.rows])
+        return self._sql_array([f"CAST({int(r['prec'])} AS BIGINT)" for r in self.rows])
+
+
+def _sql_text(v: str | None) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def station_candidates(points: DataFrame, stations: StationSet, lat: str = "lat", lon: str = "lon") -> DataFrame:
