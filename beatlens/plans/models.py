@@ -25,6 +25,10 @@ from beatlens.sources import tables
 CATEGORICAL = ("area", "premis_cd", "crm_cd", "vict_sex", "vict_descent", "hour")
 HELD_OUT_PERCENT = 20
 
+# L2 penalty of the classifier: firm enough that sparse one-hot levels do not
+# fit noise.
+REGULARIZATION = 0.01
+
 
 def firearm_features(incidents: DataFrame) -> DataFrame:
     """Model input: dr_no, label (1.0 firearm), categorical fields as text,
@@ -56,7 +60,7 @@ def firearm_pipeline() -> Pipeline:
         OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     )
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["vict_age"], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=REGULARIZATION))
     return Pipeline(stages=stages)
 
 
