@@ -76,6 +76,10 @@ def stage_incidents_parquet(spark: SparkSession, incidents: DataFrame, out_dir:
     the staged folder back. Readers filtering on the year then skip whole
     folders."""
     staged = incidents.withColumn("report_year", report_year("date_rptd"))
+    # Range-partition on (year, record number): each writer task holds one
+    # stretch of one or two years, so every year folder gets a few large
+    # files, and a year holding most rows is still split over many tasks.
+    staged = staged.repartitionByRange("report_year", "dr_no")
     write_parquet(staged, out_dir, partition_by=("report_year",))
     back = spark.read.parquet(out_dir)
     return back.select(*incidents.columns, F.col("report_year").cast("int").alias("report_year"))
