@@ -37,7 +37,7 @@ MEAN_RADIUS_M = 6371008.8
 # understate or overstate the ellipsoidal one by at most this factor.
 SPHERE_TO_ELLIPSOID_SLACK = 1.011
 
-DEFAULT_UPDATES = 6
+DEFAULT_UPDATES = 5
 CONVERGENCE_RAD = 1e-9
 
 _P = "_geo_"
