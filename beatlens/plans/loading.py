@@ -89,7 +89,11 @@ def feed_records_not_in_incidents(incidents: DataFrame, lines: DataFrame) -> Dat
     """Records of the CSV lines that the table lacks, as a multiset
     difference over all 28 fields (NULL equals NULL)."""
     records = parse_lines(lines).records.select(*INCIDENT_NAMES)
-    return records.exceptAll(incidents.select(*INCIDENT_NAMES))
+    # Only incident rows whose record number occurs among the lines can cancel
+    # a record, so the large table is reduced by a semi join first.
+    keys = records.select(F.col("dr_no").alias("_k")).distinct()
+    candidates = incidents.join(keys, incidents["dr_no"].eqNullSafe(keys["_k"]), "left_semi")
+    return records.exceptAll(candidates.select(*INCIDENT_NAMES))
 
 
 def run_parse_incident_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,8 +63,12 @@ def _versions(incidents: DataFrame) -> DataFrame:
 
 def duplicate_record_numbers(incidents: DataFrame) -> DataFrame:
     """dr_no held by two or more rows: rows, versions (distinct rows) and
-    first_report_year (smallest parseable report year, or NULL)."""
-    versions = _versions(incidents)
+    first_report_year (smallest parseable report year, or NULL).
+
+    Record numbers are counted first (a shuffle of one column); only rows of
+    repeated numbers are then grouped on all columns."""
+    repeated = incidents.groupBy("dr_no").agg(F.count("*").alias("_rows")).where(F.col("_rows") >= 2)
+    versions = _versions(incidents.join(repeated.select("dr_no"), "dr_no", "left_semi"))
     per_record = versions.groupBy("dr_no").agg(
         F.sum("_copies").alias("rows"),
         F.count("*").alias("versions"),

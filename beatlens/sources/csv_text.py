@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.sources.tables import INCIDENT_COLUMNS
+from beatlens.sources.tables import INCIDENT_COLUMNS, broadcast_if_bounded
 
 # One CSV field: quoted (doubled quotes inside) or bare. Possessive
 # quantifiers keep the Java regex engine linear on long fields.
@@ -59,10 +59,14 @@ def typed_record(fields: Column, columns=INCIDENT_COLUMNS) -> list[Column]:
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header``: the line equals its file's first line.
 
-    The first line per file is found with a partial aggregation (one row per
-    file) and joined back; adaptive execution broadcasts it when small.
+    Line numbers start at 1 in every file, so the headers are the rows with
+    ``line_no = 1``: a filtered scan that Parquet statistics mostly skip. The
+    header table (one row per file) is counted and broadcast, so the lines
+    themselves are never shuffled for it.
     """
-    first = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("_header"))
+    first = broadcast_if_bounded(
+        lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header"))
+    )
     return (
         lines.join(first, "file_name", "left")
         .withColumn("is_header", F.coalesce(F.col("line") == F.col("_header"), F.lit(False)))
