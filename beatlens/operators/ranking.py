@@ -34,3 +34,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_small(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Order a small, bounded result (one row per year, division or code) in
+    one partition. A global sort would first sample the data to choose range
+    boundaries, an extra pass that only pays off for large results."""
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -23,6 +23,7 @@ from beatlens.functions.dates import report_year
 from beatlens.functions.formatting import mean_metres_half_up, metres_as_km_text
 from beatlens.functions.geodesy import with_geodesic_distance
 from beatlens.operators.nearest import StationSet, nearest_per_key
+from beatlens.operators.ranking import sort_small
 from beatlens.sources import tables
 from beatlens.sources.files import write_csv_parts
 
@@ -69,13 +70,13 @@ def summarize_distances(distances: DataFrame, by: str) -> DataFrame:
 
 def assigned_distance_by_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """year, mean_distance_km, n; ascending year."""
-    return summarize_distances(assigned_distances(incidents, stations), "year").orderBy("year")
+    return sort_small(summarize_distances(assigned_distances(incidents, stations), "year"), "year")
 
 
 def assigned_distance_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """division, mean_distance_km, n; largest n first, then division."""
-    return summarize_distances(assigned_distances(incidents, stations), "division").orderBy(
-        F.col("n").desc(), F.col("division").asc()
+    return sort_small(
+        summarize_distances(assigned_distances(incidents, stations), "division"), F.col("n").desc(), F.col("division").asc()
     )
 
 
@@ -131,13 +132,15 @@ def nearest_station_per_record(incidents: DataFrame, stations: DataFrame) -> Dat
 
 def nearest_distance_by_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """year, mean_distance_km, n (record numbers); ascending year."""
-    return summarize_distances(nearest_station_per_record(incidents, stations), "year").orderBy("year")
+    return sort_small(summarize_distances(nearest_station_per_record(incidents, stations), "year"), "year")
 
 
 def nearest_distance_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """division (of the nearest station), mean_distance_km, n; largest n first."""
-    return summarize_distances(nearest_station_per_record(incidents, stations), "division").orderBy(
-        F.col("n").desc(), F.col("division").asc()
+    return sort_small(
+        summarize_distances(nearest_station_per_record(incidents, stations), "division"),
+        F.col("n").desc(),
+        F.col("division").asc(),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.codes import descent_label, money_to_int, zip_code
 from beatlens.functions.dates import report_year
-from beatlens.operators.ranking import top_k
+from beatlens.operators.ranking import sort_small, top_k
 from beatlens.sources import tables
 
 REPORT_YEAR = 2015
@@ -97,9 +97,8 @@ def _descent_in_chosen(incidents: DataFrame, geocodes: DataFrame, chosen: DataFr
         tables.broadcast_if_bounded(chosen_points.select("lat", "lon")), ["lat", "lon"], "inner"
     )
     counts = pairs.groupBy("vict_descent").agg(F.count("*").alias("n"))
-    return counts.select(descent_label("vict_descent").alias("victim_descent"), "n").orderBy(
-        F.col("n").desc(), F.col("victim_descent").asc()
-    )
+    labelled = counts.select(descent_label("vict_descent").alias("victim_descent"), "n")
+    return sort_small(labelled, F.col("n").desc(), F.col("victim_descent").asc())
 
 
 def descent_in_richest_zips(

@@ -18,7 +18,7 @@ from beatlens.functions.clock import day_part
 from beatlens.functions.dates import parse_report_date
 from beatlens.functions.formatting import mean_metres_half_up, metres_as_km_text
 from beatlens.operators.nearest import StationSet, key_distance, key_station, key_year, ordering_key, station_candidates
-from beatlens.operators.ranking import top_n_per_group
+from beatlens.operators.ranking import sort_small, top_n_per_group
 from beatlens.plans.day_parts import STREET_PREMISES
 from beatlens.plans.distances import assigned_distances, firearm_points
 from beatlens.plans.jobs import distinct_jobs
@@ -66,9 +66,10 @@ def stream_assigned_distance_by_year(
     sums = d.groupBy("year").agg(F.count("*").alias("n"), F.sum("distance_m").alias("total_m"))
     run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)), checkpoint_dir)
     current = latest_epoch(spark, out_dir)
-    return current.select(
+    summary = current.select(
         "year", metres_as_km_text(mean_metres_half_up(F.col("total_m"), F.col("n"))).alias("mean_distance_km"), "n"
-    ).orderBy("year")
+    )
+    return sort_small(summary, "year")
 
 
 def stream_geocode_incidents(
