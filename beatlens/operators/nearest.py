@@ -15,14 +15,20 @@ against all stations with array functions (no join, no shuffle):
 Choosing one station per key (record number) is a hash aggregate over a
 single long that orders candidates by (distance, station, year), so a key
 repeated across many rows is reduced map-side before any shuffle.
+
+Beyond ``MAX_STATIONS`` stations the array would not fit every task, and an
+exact grid search takes over (``nearest_per_key_grid``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatlens.functions.geodesy import SPHERE_TO_ELLIPSOID_SLACK, haversine_m, with_geodesic_distance
+from beatlens.functions.geodesy import MEAN_RADIUS_M, SPHERE_TO_ELLIPSOID_SLACK, haversine_m, with_geodesic_distance
 
 # Upper bound on stations scored per row through the literal array.
 MAX_STATIONS = 10_000
@@ -148,3 +154,119 @@ def nearest_per_key(points: DataFrame, stations: StationSet, key: str, extra_min
         key_distance(F.col("_k")).alias("distance_m"),
         *extra_min_by,
     )
+
+
+# ---------------------------------------------------------------------------
+# Grid search for station sets too large for one literal array.
+# ---------------------------------------------------------------------------
+
+# Starting cell edge of the grid search, in degrees (about 2 km).
+GRID_START_DEG = 0.02
+
+_DEC = "decimal(38,0)"
+_PREC_SHIFT = 10**4
+_DIST_SHIFT_DEC = 10**24
+_PREC_OFFSET = 2**63
+
+
+def _dec(v: int) -> Column:
+    return F.lit(Decimal(v)).cast(_DEC)
+
+
+def _decimal_key(distance_m: Column, prec: Column, year: Column) -> Column:
+    """One decimal ordering candidates by distance, then prec, then year;
+    a hash aggregate can take its minimum."""
+    return (
+        distance_m.cast(_DEC) * _dec(_DIST_SHIFT_DEC) + (prec.cast(_DEC) + _dec(_PREC_OFFSET)) * _dec(_PREC_SHIFT) + year.cast(_DEC)
+    ).cast(_DEC)
+
+
+def _outside_block_m(lat: Column, cell_deg: float) -> Column:
+    """Lower bound (spherical metres) on the distance from a point to any
+    point outside the 3 x 3 block of cells around it: at least one cell edge
+    of latitude or of longitude away, the latter shrinking towards the poles."""
+    g = cell_deg * math.pi / 180.0
+    lat_max = F.least(F.lit(90.0), F.abs(lat) + F.lit(2 * cell_deg))
+    lon_gap = F.lit(2 * MEAN_RADIUS_M) * F.asin(F.cos(lat_max * F.lit(math.pi / 180.0)) * F.lit(math.sin(g / 2)))
+    return F.least(F.lit(MEAN_RADIUS_M * g), lon_gap)
+
+
+def grid_station_candidates(locations: DataFrame, stations: DataFrame, start_deg: float = GRID_START_DEG) -> DataFrame:
+    """For each distinct (lat, lon), the stations that can still be its
+    nearest, found without pairing it with every station.
+
+    Stations are bucketed into square cells; each location probes the 3 x 3
+    block of cells around its own through an equi-join. A location is settled
+    once every station outside the block is provably farther (spherical
+    bound) than the pruning bound; the others retry with cells twice as
+    large. Once a cell spans half the globe the block holds every station.
+    Returns lat, lon, prec, st_lat, st_lon (one row per surviving pair);
+    settled pairs of every round are checkpointed.
+    """
+    st = stations.select("prec", F.col("y").alias("st_lat"), F.col("x").alias("st_lon"))
+    pending = locations.select("lat", "lon").distinct().checkpoint(eager=True)
+    found = []
+    g = start_deg
+    while True:
+        last = g >= 180.0
+        cell = (lambda c: F.lit(0)) if last else (lambda c: F.floor(c / F.lit(g)).cast("bigint"))
+        cells = st.select("*", cell(F.col("st_lat")).alias("cx"), cell(F.col("st_lon")).alias("cy"))
+        offsets = [(0, 0)] if last else [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+        block = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
+        probes = pending.select("lat", "lon", F.explode(block).alias("_o")).select(
+            "lat", "lon", (cell(F.col("lat")) + F.col("_o.dx")).alias("cx"), (cell(F.col("lon")) + F.col("_o.dy")).alias("cy")
+        )
+        scored = probes.join(cells, ["cx", "cy"]).select(
+            "lat", "lon", "prec", "st_lat", "st_lon", haversine_m(F.col("lat"), F.col("lon"), F.col("st_lat"), F.col("st_lon")).alias("h")
+        )
+        # Locations are distinct here, so no window group is larger than the
+        # stations of one block.
+        bound = F.min("h").over(Window.partitionBy("lat", "lon")) * F.lit(SPHERE_TO_ELLIPSOID_SLACK) + F.lit(2.0)
+        with_bound = scored.withColumn("_bound", bound)
+        settled = F.lit(True) if last else (
+            (F.col("_bound") <= _outside_block_m(F.col("lat"), g)) & (F.abs(F.col("lon")) + F.lit(2 * g) <= F.lit(180.0))
+        )
+        kept = with_bound.where(settled & (F.col("h") <= F.col("_bound"))).select("lat", "lon", "prec", "st_lat", "st_lon")
+        kept = kept.checkpoint(eager=True)
+        found.append(kept)
+        if last:
+            break
+        pending = pending.join(kept.select("lat", "lon").distinct(), ["lat", "lon"], "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+        g *= 2
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def nearest_per_key_grid(points: DataFrame, stations: DataFrame, key: str, extra_min_by: tuple[str, ...] = ()) -> DataFrame:
+    """``nearest_per_key`` for any number of stations (grid search)."""
+    cands = grid_station_candidates(points, stations)
+    dist = with_geodesic_distance(cands, "lat", "lon", "st_lat", "st_lon").where(F.col("distance_m").isNotNull())
+    pairs = points.select(key, "lat", "lon", "year", *extra_min_by).join(dist.drop("st_lat", "st_lon"), ["lat", "lon"])
+    keyed = pairs.select(key, _decimal_key(F.col("distance_m"), F.col("prec"), F.col("year")).alias("_k"), *extra_min_by)
+    best = keyed.groupBy(key).agg(F.min("_k").alias("_k"), *[F.min_by(c, "_k").alias(c) for c in extra_min_by])
+    k = F.col("_k")
+    decoded = best.select(
+        key,
+        F.pmod(k, _dec(_PREC_SHIFT)).cast("int").alias("year"),
+        (F.pmod(F.floor(k / _dec(_PREC_SHIFT)), _dec(_DIST_SHIFT_DEC // _PREC_SHIFT)) - _dec(_PREC_OFFSET)).cast("bigint").alias("prec"),
+        F.floor(k / _dec(_DIST_SHIFT_DEC)).cast("bigint").alias("distance_m"),
+        *extra_min_by,
+    )
+    divisions = stations.select("prec", "division")
+    return decoded.join(divisions, "prec", "left").select(key, "year", "prec", "division", "distance_m", *extra_min_by)
+
+
+def nearest_station(points: DataFrame, stations: DataFrame, key: str, extra_min_by: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``key``: year, prec, division, distance_m of the nearest station.
+
+    Counts the stations first: a bounded set is scored through one literal
+    array in every task; a larger one goes through the grid search.
+    """
+    n = stations.limit(MAX_STATIONS + 1).count()
+    if n <= MAX_STATIONS:
+        return nearest_per_key(points, StationSet(stations), key, extra_min_by)
+    return nearest_per_key_grid(points, stations, key, extra_min_by)

@@ -22,7 +22,7 @@ from beatlens.functions.codes import is_firearm, is_located
 from beatlens.functions.dates import report_year
 from beatlens.functions.formatting import mean_metres_half_up, metres_as_km_text
 from beatlens.functions.geodesy import with_geodesic_distance
-from beatlens.operators.nearest import StationSet, nearest_per_key
+from beatlens.operators.nearest import StationSet, nearest_station
 from beatlens.operators.ranking import sort_small
 from beatlens.sources import tables
 from beatlens.sources.files import write_csv_parts
@@ -126,7 +126,7 @@ def nearest_station_per_record(incidents: DataFrame, stations: DataFrame) -> Dat
     """Per record number: year, prec, division and distance_m of its nearest
     station over all its located, dated firearm rows (ties to the lower prec,
     then the earlier year)."""
-    best = nearest_per_key(firearm_points(incidents), StationSet(stations), "dr_no")
+    best = nearest_station(firearm_points(incidents), stations, "dr_no")
     return best.select("dr_no", "year", "prec", "division", "distance_m")
 
 
@@ -147,9 +147,8 @@ def nearest_distance_by_division(incidents: DataFrame, stations: DataFrame) -> D
 def assigned_vs_nearest_mismatch(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per area: records (whose chosen row's area has a station), elsewhere
     (nearest station differs from the area) and their share."""
-    st = StationSet(stations)
-    best = nearest_per_key(firearm_points(incidents), st, "dr_no", extra_min_by=("area",))
-    kept = best.where(F.array_contains(st.precs(), F.col("area")))
+    best = nearest_station(firearm_points(incidents), stations, "dr_no", extra_min_by=("area",))
+    kept = best.join(stations.select(F.col("prec").alias("area")), "area", "left_semi")
     agg = kept.groupBy("area").agg(
         F.count("*").alias("records"), F.count_if(F.col("prec") != F.col("area")).alias("elsewhere")
     )
@@ -161,9 +160,7 @@ def station_catchment_counts(incidents: DataFrame, stations: DataFrame) -> DataF
     for which it is the nearest; zeros kept."""
     points = firearm_points(incidents)
     assigned = points.groupBy(F.col("area").alias("prec")).agg(F.count("*").alias("assigned"))
-    nearest = (
-        nearest_per_key(points, StationSet(stations), "dr_no").groupBy("prec").agg(F.count("*").alias("nearest"))
-    )
+    nearest = nearest_station(points, stations, "dr_no").groupBy("prec").agg(F.count("*").alias("nearest"))
     base = stations.select("prec", "division")
     return (
         base.join(assigned, "prec", "left")

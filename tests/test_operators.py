@@ -123,3 +123,37 @@ def test_connected_cells_match_union_find(spark):
             parent[find((x, y))] = find((x + dx, y + dy))
     for a, b in itertools.combinations(cells, 2):
         assert (label[a] == label[b]) == (find(a) == find(b))
+
+
+def test_grid_search_equals_array_search(spark, data_root, monkeypatch):
+    from beatlens.operators import nearest
+    from beatlens.plans import distances
+    from beatlens.sources import tables
+
+    d = f"{data_root}/odd"
+    inc, st = tables.incidents(spark, d), tables.stations(spark, d)
+    by_array = sorted(tuple(r) for r in distances.nearest_station_per_record(inc, st).collect())
+    monkeypatch.setattr(nearest, "MAX_STATIONS", 0)
+    by_grid = sorted(tuple(r) for r in distances.nearest_station_per_record(inc, st).collect())
+    assert by_grid == by_array
+    mismatch = sorted(tuple(r) for r in distances.assigned_vs_nearest_mismatch(inc, st).collect())
+    monkeypatch.setattr(nearest, "MAX_STATIONS", 10_000)
+    assert mismatch == sorted(tuple(r) for r in distances.assigned_vs_nearest_mismatch(inc, st).collect())
+
+
+def test_grid_search_far_points_and_many_stations(spark):
+    from beatlens.operators.nearest import nearest_per_key_grid
+
+    # Stations and points made up for the test: a dense patch of stations,
+    # one isolated station, points near and very far from all of them.
+    stations = [(i, f"S{i}", 34.0 + (i % 10) * 0.01, -118.0 + (i // 10) * 0.01) for i in range(100)]
+    stations.append((500, "FAR", -33.9, 151.2))
+    points = [(1, 34.005, -117.995, 2020), (2, -33.0, 150.0, 2021), (3, 0.0, 30.0, 2022), (4, 34.0, -118.0, 2023)]
+    st = spark.createDataFrame(stations, "prec long, division string, y double, x double")
+    pts = spark.createDataFrame(points, "dr_no long, lat double, lon double, year int")
+    got = {r.dr_no: (r.prec, r.distance_m) for r in nearest_per_key_grid(pts, st, "dr_no").collect()}
+    from beatlens.operators.nearest import StationSet, nearest_per_key
+
+    want = {r.dr_no: (r.prec, r.distance_m) for r in nearest_per_key(pts, StationSet(st), "dr_no").collect()}
+    assert got == want
+    assert got[2][0] == 500 and got[4] == (0, 0)
