@@ -42,16 +42,28 @@ _DIST_SHIFT = _IDX_BITS + _YEAR_BITS
 class StationSet:
     """Stations collected once, checked for size, in ascending ``prec`` order."""
 
-    def __init__(self, stations: DataFrame):
-        rows = (
+    def __init__(self, stations: DataFrame, rows=None):
+        if rows is None:
+            rows = self._collect(stations)
+            if len(rows) > MAX_STATIONS:
+                raise ValueError(f"more than {MAX_STATIONS} stations; the array search is sized for a small lookup")
+        self.rows = rows
+
+    @staticmethod
+    def _collect(stations: DataFrame) -> list:
+        return (
             stations.select("prec", "division", F.col("y").alias("lat"), F.col("x").alias("lon"))
             .orderBy("prec")
             .limit(MAX_STATIONS + 1)
             .collect()
         )
-        if len(rows) > MAX_STATIONS:
-            raise ValueError(f"more than {MAX_STATIONS} stations; the array search is sized for a small lookup")
-        self.rows = rows
+
+    @classmethod
+    def bounded(cls, stations: DataFrame) -> "StationSet | None":
+        """The station set when it has at most ``MAX_STATIONS`` rows, else None
+        (one bounded collect either way)."""
+        rows = cls._collect(stations)
+        return cls(stations, rows) if len(rows) <= MAX_STATIONS else None
 
     def __len__(self) -> int:
         return len(self.rows)
@@ -266,7 +278,7 @@ def nearest_station(points: DataFrame, stations: DataFrame, key: str, extra_min_
     Counts the stations first: a bounded set is scored through one literal
     array in every task; a larger one goes through the grid search.
     """
-    n = stations.limit(MAX_STATIONS + 1).count()
-    if n <= MAX_STATIONS:
-        return nearest_per_key(points, StationSet(stations), key, extra_min_by)
+    small = StationSet.bounded(stations)
+    if small is not None:
+        return nearest_per_key(points, small, key, extra_min_by)
     return nearest_per_key_grid(points, stations, key, extra_min_by)
