@@ -3,10 +3,10 @@ codes and reporting delay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatlens.functions.dates import parse_report_date
+from beatlens.functions.dates import parse_report_date, report_year
 from beatlens.operators.ranking import top_n_per_group
 from beatlens.sources import tables
 
@@ -86,6 +86,60 @@ def approx_report_delay_quantiles(incidents: DataFrame, accuracy: int = 10_000)
     )
 
 
+# Victim age bands: lower bound of each band, in ascending order.
+AGE_BAND_STARTS = (1, 18, 30, 45, 65)
+
+
+def age_band(age: Column) -> Column:
+    """Text label of the band of a known age (above 0), e.g. '18-29', '65+'."""
+    expr = None
+    for i, lo in enumerate(AGE_BAND_STARTS):
+        label = f"{lo}+" if i == len(AGE_BAND_STARTS) - 1 else f"{lo}-{AGE_BAND_STARTS[i + 1] - 1}"
+        cond = age >= lo
+        expr = F.when(cond, F.lit(label)) if expr is None else F.when(cond, F.lit(label)).otherwise(expr)
+    return F.when(age > 0, expr)
+
+
+def victim_age_bands(incidents: DataFrame) -> DataFrame:
+    """Victims per (descent code, age band) over known ages (above 0):
+    vict_descent (NULL its own group), age_band, victims."""
+    return (
+        incidents.where(F.col("vict_age") > 0)
+        .groupBy("vict_descent", age_band(F.col("vict_age")).alias("age_band"))
+        .agg(F.count("*").alias("victims"))
+    )
+
+
+def incident_trend_by_area(incidents: DataFrame) -> DataFrame:
+    """Rows per (area, report year) with the previous reported year of the
+    same area: area, year, n, prev_year, prev_n, change (n - prev_n).
+
+    The lag runs over the (area, year) counts, a table of areas x years."""
+    counts = (
+        incidents.select("area", report_year("date_rptd").alias("year"))
+        .where(F.col("year").isNotNull())
+        .groupBy("area", "year")
+        .agg(F.count("*").alias("n"))
+    )
+    w = Window.partitionBy("area").orderBy("year")
+    return counts.select(
+        "area",
+        "year",
+        "n",
+        F.lag("year").over(w).alias("prev_year"),
+        F.lag("n").over(w).alias("prev_n"),
+        (F.col("n") - F.lag("n").over(w)).alias("change"),
+    )
+
+
+def run_victim_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return victim_age_bands(tables.incidents(spark, tables_dir))
+
+
+def run_incident_trend_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incident_trend_by_area(tables.incidents(spark, tables_dir))
+
+
 def run_victim_age_by_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return victim_age_by_descent(tables.incidents(spark, tables_dir))
 
