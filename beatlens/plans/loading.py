@@ -15,7 +15,11 @@ from beatlens.operators.setops import union_by_position
 from beatlens.sources import tables
 from beatlens.sources.csv_text import parse_lines
 from beatlens.sources.files import write_parquet
-from beatlens.sources.tables import INCIDENT_NAMES
+from beatlens.sources.tables import INCIDENT_NAMES, broadcast_if_bounded
+
+# Distinct record numbers of the CSV extract up to which they are shipped to
+# every task to filter the incidents map-side (8 bytes each).
+RECORD_KEYS_BROADCAST_ROWS = 5_000_000
 
 # Columns of the loaded incident table.
 LOADED_COLUMNS = (
@@ -91,7 +95,7 @@ def feed_records_not_in_incidents(incidents: DataFrame, lines: DataFrame) -> Dat
     records = parse_lines(lines).records.select(*INCIDENT_NAMES)
     # Only incident rows whose record number occurs among the lines can cancel
     # a record, so the large table is reduced by a semi join first.
-    keys = records.select(F.col("dr_no").alias("_k")).distinct()
+    keys = broadcast_if_bounded(records.select(F.col("dr_no").alias("_k")).distinct(), RECORD_KEYS_BROADCAST_ROWS)
     candidates = incidents.join(keys, incidents["dr_no"].eqNullSafe(keys["_k"]), "left_semi")
     return records.exceptAll(candidates.select(*INCIDENT_NAMES))
 
