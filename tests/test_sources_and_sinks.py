@@ -86,3 +86,35 @@ def test_load_writes_typed_table_and_quarantine(spark, data_root, scratch_dir):
     records = loaded.where(F.col("source") == "lines").count()
     assert records + q.count() <= lines
     assert loaded.where(F.col("source") == "table").count() == tables.incidents(spark, d).count()
+
+
+def test_job_json_round_trip(spark, data_root, scratch_dir):
+    import json
+
+    from beatlens.plans import jobs
+    from beatlens.sources.job_json import read_job_json
+
+    runs = tables.job_runs(spark, f"{data_root}/odd")
+    by_app = {}
+    for r in runs.collect():
+        by_app.setdefault(r.app_id, []).append(
+            {
+                "jobId": r.job_id,
+                "name": r.name,
+                "submissionTime": r.submission_time,
+                "completionTime": r.completion_time,
+                "stageIds": list(r.stage_ids),
+                "status": r.status,
+                "numTasks": r.num_tasks,
+                "numFailedTasks": r.num_failed_tasks,
+            }
+        )
+    folder = os.path.join(scratch_dir, "jobs")
+    os.makedirs(folder)
+    for app, recs in by_app.items():
+        with open(os.path.join(folder, f"{app}.json"), "w") as fh:
+            json.dump(recs, fh)
+    back = read_job_json(spark, folder)
+    cols = ["app_id", "job_id", "name", "submission_time", "completion_time", "status", "num_tasks", "num_failed_tasks"]
+    assert normalized(back.select(*cols).collect()) == normalized(runs.select(*cols).collect())
+    assert normalized(jobs.app_job_seconds(back).collect()) == normalized(jobs.app_job_seconds(runs).collect())
