@@ -20,7 +20,9 @@ MAX_CENTRES = 10_000
 
 
 def _centres_array(centres: Sequence[tuple[float, float]]) -> Column:
-    return F.array(*[F.struct(F.lit(float(a)).alias("a"), F.lit(float(b)).alias("b")) for a, b in centres])
+    # One SQL expression for the whole literal, parsed once per round.
+    items = ", ".join(f"named_struct('a', CAST({float(a)!r} AS DOUBLE), 'b', CAST({float(b)!r} AS DOUBLE))" for a, b in centres)
+    return F.expr(f"array({items})")
 
 
 def nearest_centre(a: Column, b: Column, centres: Sequence[tuple[float, float]]) -> Column:
@@ -45,7 +47,8 @@ def weighted_kmeans(
     """
     if len(start) > MAX_CENTRES:
         raise ValueError(f"more than {MAX_CENTRES} centres")
-    pts = points.select(F.col(a).alias("_a"), F.col(b).alias("_b"), F.col(weight).alias("_w")).checkpoint(eager=True)
+    # Checkpointed (survives lost executors) and kept in memory for the rounds.
+    pts = points.select(F.col(a).alias("_a"), F.col(b).alias("_b"), F.col(weight).alias("_w")).checkpoint(eager=True).persist()
     centres = [tuple(map(float, c)) for c in start]
     previous: list[tuple[float, float]] | None = None
     counts = [0] * len(centres)
@@ -74,4 +77,5 @@ def weighted_kmeans(
         previous, centres = centres, new
         if rounds > 1 and moved == 0:
             break
+    pts.unpersist()
     return centres, counts, rounds
