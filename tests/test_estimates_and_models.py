@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import functions as F
 
-from beatlens.plans import join_strategies, models, profiles, sketches, spatial
+from beatlens.plans import distances, join_strategies, models, profiles, sketches, spatial
 from beatlens.sources import tables
 
 DATE = (
@@ -69,23 +69,15 @@ def test_quantile_estimates(spark, data_root):
 
 def test_distance_quantiles_against_exact_distances(spark, data_root):
     d = f"{data_root}/sf0.01"
-    from beatlens.plans.distances import assigned_station_distances
-
-    dist = assigned_station_distances(tables.incidents(spark, d), tables.stations(spark, d)).collect()
+    dist = distances.assigned_station_distances(tables.incidents(spark, d), tables.stations(spark, d)).collect()
     by_div = {}
     for r in dist:
         by_div.setdefault(r.division, []).append(r.distance_m)
-    for r in spatial_free_quantiles(spark, d):
+    for r in distances.run_approx_distance_quantiles_by_division(spark, d).collect():
         assert r.n == len(by_div[r.division])
         assert within_rank(by_div[r.division], 0.5, r.p50_m) and within_rank(by_div[r.division], 0.9, r.p90_m)
 
 
-def spatial_free_quantiles(spark, d):
-    from beatlens.plans.distances import run_approx_distance_quantiles_by_division
-
-    return run_approx_distance_quantiles_by_division(spark, d).collect()
-
-
 def test_firearm_classifier_no_worse_than_majority_on_held_out(spark, data_root):
     metrics = {r.metric: r.value for r in models.run_predict_firearm_use(spark, f"{data_root}/sf0.01").collect()}
     assert metrics["test_rows"] > 0 and metrics["train_rows"] > metrics["test_rows"]
