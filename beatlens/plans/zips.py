@@ -94,7 +94,7 @@ def _descent_in_chosen(incidents: DataFrame, geocodes: DataFrame, chosen: DataFr
         F.broadcast(chosen.select(F.col("zip_code").alias("zip"))), "zip", "left_semi"
     )
     pairs = _victims_in_year(incidents, year).join(
-        tables.broadcast_if_bounded(chosen_points.select("lat", "lon")), ["lat", "lon"], "inner"
+        tables.derived_lookup(chosen_points.select("lat", "lon")), ["lat", "lon"], "inner"
     )
     counts = pairs.groupBy("vict_descent").agg(F.count("*").alias("n"))
     labelled = counts.select(descent_label("vict_descent").alias("victim_descent"), "n")
@@ -167,7 +167,7 @@ def descent_by_income_band(incidents: DataFrame, geocodes: DataFrame, zip_income
     pairs = (
         incidents.where(F.col("vict_descent").isNotNull())
         .select("lat", "lon", "vict_descent")
-        .join(tables.broadcast_if_bounded(banded_points.select("lat", "lon", "band")), ["lat", "lon"], "inner")
+        .join(tables.derived_lookup(banded_points.select("lat", "lon", "band")), ["lat", "lon"], "inner")
     )
     return pairs.groupBy("band", F.col("vict_descent").alias("code")).agg(F.count("*").alias("n"))
 
@@ -177,7 +177,7 @@ def enrich_incidents_with_income(incidents: DataFrame, geocodes: DataFrame, zip_
     unmatched incidents keep one row with NULLs: dr_no, area, zip, income."""
     incomes = parse_zip_income(zip_income).select(F.col("zip_code").alias("zip"), "income")
     enriched_points = geocode_zips(geocodes).select("lat", "lon", "zip").join(incomes, "zip", "left")
-    lookup = tables.broadcast_if_bounded(enriched_points)
+    lookup = tables.derived_lookup(enriched_points)
     return incidents.select("dr_no", "area", "lat", "lon").join(lookup, ["lat", "lon"], "left").select(
         "dr_no", "area", "zip", "income"
     )

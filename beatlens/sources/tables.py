@@ -98,6 +98,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -
     return F.broadcast(df) if n <= max_rows else df
 
 
+def derived_lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+    """A lookup computed from other tables (through joins or aggregations),
+    made once: it is checkpointed to the shared folder, counted from there
+    and broadcast when within ``max_rows``. The join that uses it then reads
+    the checkpoint instead of recomputing the lookup."""
+    shared_root(df.sparkSession)
+    return broadcast_if_bounded(df.checkpoint(eager=True), max_rows)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder, ``spark.checkpoint.dir``.
 
