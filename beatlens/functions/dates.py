@@ -1,10 +1,11 @@
 """Strict parsing of the incident date text and of job timestamps.
 
 Incident dates are written ``MM/dd/yyyy hh:mm:ss a`` (for example
-``03/14/2015 12:00:00 AM``). Spark's own parser is lenient about case and
-accepts years with more than four digits, so the shape is checked with a
-regular expression first and the calendar (leap years, day of month) is left
-to ``try_to_date``. Anything else, including NULL, yields NULL.
+``03/14/2015 12:00:00 AM``). The shape is checked with a regular expression
+(Spark's own date parser is lenient about case and accepts longer years),
+and the calendar (day of month, leap years) with integer arithmetic on the
+digits, so year and month come straight from the text without building a
+date per row. Anything else, including NULL, yields NULL.
 """
 
 from __future__ import annotations
@@ -26,18 +27,45 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parts(c: Column) -> tuple[Column, Column, Column]:
+    return (
+        F.substring(c, 7, 4).try_cast("int"),
+        F.substring(c, 1, 2).try_cast("int"),
+        F.substring(c, 4, 2).try_cast("int"),
+    )
+
+
+def valid_report_date(c: str | Column) -> Column:
+    """True when the text is a ``MM/dd/yyyy hh:mm:ss a`` date of a real
+    calendar day (year 0001 or later); false otherwise, NULL included."""
+    c = _col(c)
+    y, m, d = _parts(c)
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    days = (
+        F.when(m.isin(4, 6, 9, 11), F.lit(30))
+        .when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .otherwise(F.lit(31))
+    )
+    return F.coalesce(c.rlike(REPORT_DATE_SHAPE) & (y >= 1) & (d <= days), F.lit(False))
+
+
 def parse_report_date(c: str | Column) -> Column:
     """Date of a ``MM/dd/yyyy hh:mm:ss a`` text; NULL for any other text."""
     c = _col(c)
-    return F.when(
-        c.rlike(REPORT_DATE_SHAPE),
-        F.try_to_date(F.substring(c, 1, 10), "MM/dd/yyyy"),
-    )
+    y, m, d = _parts(c)
+    return F.when(valid_report_date(c), F.make_date(y, m, d))
 
 
 def report_year(c: str | Column) -> Column:
     """Calendar year of a strictly parsed report date, NULL when it fails."""
-    return F.year(parse_report_date(c))
+    c = _col(c)
+    return F.when(valid_report_date(c), _parts(c)[0])
+
+
+def report_month(c: str | Column) -> Column:
+    """Calendar month of a strictly parsed report date, NULL when it fails."""
+    c = _col(c)
+    return F.when(valid_report_date(c), _parts(c)[1])
 
 
 def job_time_millis(c: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlens.functions.dates import REPORT_DATE_SHAPE, parse_report_date, report_year
+from beatlens.functions.dates import REPORT_DATE_SHAPE, report_month, report_year
 from beatlens.operators.ranking import top_n_per_group
 from beatlens.operators.setops import symmetric_except_all
 from beatlens.sources import tables
@@ -21,8 +21,8 @@ TOP_MONTHS = 3
 
 def monthly_incident_counts(incidents: DataFrame) -> DataFrame:
     """Rows per (year, month) of the report date: year, month, n."""
-    dated = incidents.select(parse_report_date("date_rptd").alias("d")).where(F.col("d").isNotNull())
-    return dated.groupBy(F.year("d").alias("year"), F.month("d").alias("month")).agg(F.count("*").alias("n"))
+    dated = incidents.select(report_year("date_rptd").alias("year"), report_month("date_rptd").alias("month"))
+    return dated.where(F.col("year").isNotNull()).groupBy("year", "month").agg(F.count("*").alias("n"))
 
 
 def busiest_months(incidents: DataFrame, top: int = TOP_MONTHS) -> DataFrame:
