@@ -36,10 +36,25 @@ def epoch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
+def run_until_caught_up(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, state_partitions: int | None = None
+) -> None:
     """Process everything available now, then stop (restartable later from
-    the same checkpoint)."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    the same checkpoint).
+
+    ``state_partitions`` sets the number of state-store partitions of a
+    stream started on a new checkpoint (a restarted stream keeps the number
+    stored in its checkpoint). Stateful streams get no adaptive coalescing,
+    so this is sized to the cluster rather than left at a generic default.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

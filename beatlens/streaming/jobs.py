@@ -13,9 +13,11 @@ from beatlens.streaming import reports
 from beatlens.streaming.io import table_stream
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+def _dirs(spark: SparkSession, name: str) -> tuple[str, str, int]:
+    """Output folder, checkpoint folder and state partitions (one per core
+    of the cluster) of a fresh run."""
     root = tables.fresh_dir(spark, name)
-    return f"{root}/output", f"{root}/checkpoint"
+    return f"{root}/output", f"{root}/checkpoint", spark.sparkContext.defaultParallelism
 
 
 def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,13 @@ from beatlens.sources.csv_text import parse_marked_lines
 from beatlens.streaming.io import all_epochs, epoch_writer, latest_epoch, run_until_caught_up
 
 
-def stream_busiest_months(spark: SparkSession, incidents: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_busiest_months(
+    spark: SparkSession,
+    incidents: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Running monthly counts of a stream of incidents; returns the busiest
     three months per year over everything consumed so far."""
     d = parse_report_date("date_rptd")
@@ -38,13 +44,24 @@ def stream_busiest_months(spark: SparkSession, incidents: DataFrame, out_dir: st
         .groupBy("year", "month")
         .agg(F.count("*").alias("crime_total"))
     )
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)), checkpoint_dir)
+    run_until_caught_up(
+        spark,
+        counts.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)),
+        checkpoint_dir,
+        state_partitions,
+    )
     current = latest_epoch(spark, out_dir)
     ranked = top_n_per_group(current, "year", [F.col("crime_total").desc(), F.col("month").asc()], TOP_MONTHS, "row_number")
     return ranked.select("year", "month", "crime_total", "row_number")
 
 
-def stream_day_part_counts(spark: SparkSession, incidents: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_day_part_counts(
+    spark: SparkSession,
+    incidents: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Running street incidents per part of the day: day_part, n."""
     counts = (
         incidents.where(F.col("premis_cd") == STREET_PREMISES)
@@ -53,18 +70,33 @@ def stream_day_part_counts(spark: SparkSession, incidents: DataFrame, out_dir: s
         .groupBy("day_part")
         .agg(F.count("*").alias("n"))
     )
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)), checkpoint_dir)
+    run_until_caught_up(
+        spark,
+        counts.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)),
+        checkpoint_dir,
+        state_partitions,
+    )
     return latest_epoch(spark, out_dir)
 
 
 def stream_assigned_distance_by_year(
-    spark: SparkSession, incidents: DataFrame, stations: DataFrame, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    incidents: DataFrame,
+    stations: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running count and metre sum per report year of firearm distances to
     the assigned station; returns year, mean_distance_km, n."""
     d = assigned_distances(incidents, stations)
     sums = d.groupBy("year").agg(F.count("*").alias("n"), F.sum("distance_m").alias("total_m"))
-    run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)), checkpoint_dir)
+    run_until_caught_up(
+        spark,
+        sums.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)),
+        checkpoint_dir,
+        state_partitions,
+    )
     current = latest_epoch(spark, out_dir)
     summary = current.select(
         "year", metres_as_km_text(mean_metres_half_up(F.col("total_m"), F.col("n"))).alias("mean_distance_km"), "n"
@@ -73,17 +105,32 @@ def stream_assigned_distance_by_year(
 
 
 def stream_geocode_incidents(
-    spark: SparkSession, incidents: DataFrame, geocodes: DataFrame, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    incidents: DataFrame,
+    geocodes: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append every (incident, geocode) pair of the stream to a Parquet
     folder through the file sink; returns the folder's committed rows."""
     pairs = geocode_incidents(incidents, geocodes)
-    run_until_caught_up(pairs.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint_dir)
+    run_until_caught_up(
+        spark,
+        pairs.writeStream.outputMode("append").format("parquet").option("path", out_dir),
+        checkpoint_dir,
+        state_partitions,
+    )
     return spark.read.parquet(out_dir)
 
 
 def stream_nearest_station(
-    spark: SparkSession, incidents: DataFrame, stations: DataFrame, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    incidents: DataFrame,
+    stations: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each firearm record's best (distance, station, year) in state;
     every micro-batch writes the records whose best improved. Returns one row
@@ -93,7 +140,12 @@ def stream_nearest_station(
     best = cands.select("dr_no", ordering_key(F.col("distance_m"), F.col("st_idx"), F.col("year")).alias("_k")).groupBy(
         "dr_no"
     ).agg(F.min("_k").alias("_k"))
-    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(epoch_writer(out_dir)), checkpoint_dir)
+    run_until_caught_up(
+        spark,
+        best.writeStream.outputMode("update").foreachBatch(epoch_writer(out_dir)),
+        checkpoint_dir,
+        state_partitions,
+    )
     # A later update of a record is never worse, so the minimum resolves the log.
     resolved = all_epochs(spark, out_dir).groupBy("dr_no").agg(F.min("_k").alias("_k"))
     idx = key_station(F.col("_k"))
@@ -106,18 +158,35 @@ def stream_nearest_station(
     )
 
 
-def stream_job_seconds(spark: SparkSession, job_runs: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_job_seconds(
+    spark: SparkSession,
+    job_runs: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Drop repeated job records across the whole stream (state keyed by
     app_id, job_id) and keep per-application finished jobs and seconds."""
     jobs = distinct_jobs(job_runs)
     per_app = jobs.groupBy("app_id").agg(
         F.count("duration_ms").alias("finished_jobs"), F.coalesce(F.sum("duration_ms"), F.lit(0)).alias("total_ms")
     )
-    run_until_caught_up(per_app.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)), checkpoint_dir)
+    run_until_caught_up(
+        spark,
+        per_app.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir)),
+        checkpoint_dir,
+        state_partitions,
+    )
     return latest_epoch(spark, out_dir).select("app_id", "finished_jobs", (F.col("total_ms") / 1000.0).alias("job_seconds"))
 
 
-def stream_incident_lines_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_incident_lines_ingest(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Parse a stream of raw CSV lines into typed records, exactly once.
 
     Lines arrive in (file_name, line_no) order, so a file's first line (its
@@ -145,5 +214,10 @@ def stream_incident_lines_ingest(spark: SparkSession, lines: DataFrame, out_dir:
         finally:
             batch.unpersist()
 
-    run_until_caught_up(lines.writeStream.foreachBatch(ingest), checkpoint_dir)
+    run_until_caught_up(
+        spark,
+        lines.writeStream.foreachBatch(ingest),
+        checkpoint_dir,
+        state_partitions,
+    )
     return spark.read.parquet(records_dir).drop("epoch")
