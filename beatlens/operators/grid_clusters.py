@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatlens.sources.tables import shared_root
+
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
 
 
@@ -32,6 +34,7 @@ def dense_cells(cells: DataFrame, density: float) -> DataFrame:
 def connected_cells(dense: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label each dense cell with the smallest cell id of its component:
     cx, cy, label."""
+    shared_root(dense.sparkSession)
     cid = F.col("cx") * F.lit(1 << 32) + F.col("cy")
     nodes = dense.select("cx", "cy", cid.alias("label")).checkpoint(eager=True)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])

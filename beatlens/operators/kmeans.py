@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatlens.sources.tables import shared_root
+
 MAX_CENTRES = 10_000
 
 
@@ -47,6 +49,7 @@ def weighted_kmeans(
     """
     if len(start) > MAX_CENTRES:
         raise ValueError(f"more than {MAX_CENTRES} centres")
+    shared_root(points.sparkSession)
     # Checkpointed (survives lost executors) and kept in memory for the rounds.
     pts = points.select(F.col(a).alias("_a"), F.col(b).alias("_b"), F.col(weight).alias("_w")).checkpoint(eager=True).persist()
     centres = [tuple(map(float, c)) for c in start]

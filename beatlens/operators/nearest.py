@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.geodesy import MEAN_RADIUS_M, SPHERE_TO_ELLIPSOID_SLACK, haversine_m, with_geodesic_distance
+from beatlens.sources.tables import shared_root
 
 # Upper bound on stations scored per row through the literal array.
 MAX_STATIONS = 10_000
@@ -215,6 +216,7 @@ def grid_station_candidates(locations: DataFrame, stations: DataFrame, start_deg
     Returns lat, lon, prec, st_lat, st_lon (one row per surviving pair);
     settled pairs of every round are checkpointed.
     """
+    shared_root(locations.sparkSession)
     st = stations.select("prec", F.col("y").alias("st_lat"), F.col("x").alias("st_lon"))
     pending = locations.select("lat", "lon").distinct().checkpoint(eager=True)
     found = []

@@ -69,6 +69,7 @@ def predict_firearm_use(incidents: DataFrame) -> DataFrame:
     metric: train_rows, test_rows, test_auc, test_accuracy and
     test_base_rate (accuracy of always answering the majority class)."""
     spark = incidents.sparkSession
+    tables.shared_root(spark)
     data = firearm_features(incidents).checkpoint(eager=True)
     train = data.where(~held_out())
     test = data.where(held_out())
@@ -148,6 +149,7 @@ def forecast_from_counts(
 
 def forecast_monthly_counts(incidents: DataFrame, horizon: int = FORECAST_HORIZON, history: int = HISTORY_MONTHS) -> DataFrame:
     """Forecast the ``horizon`` months after the last reported month, per area."""
+    tables.shared_root(incidents.sparkSession)
     counts = monthly_area_counts(incidents).checkpoint(eager=True)
     last_month = counts.agg(F.max("m")).first()[0]
     return forecast_from_counts(counts, int(last_month), horizon, history)

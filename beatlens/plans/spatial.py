@@ -57,6 +57,7 @@ def incident_hotspot_clusters(
     the bounding box of its cells (min_lat, min_lon, max_lat, max_lon).
     """
     located = incidents.where(is_located("lat", "lon")).select("lat", "lon")
+    tables.shared_root(incidents.sparkSession)
     cells = grid_cells(located, "lat", "lon", cell_deg).checkpoint(eager=True)
     total = cells.agg(F.sum("n")).scalar()
     dense = dense_cells(cells, density)

@@ -114,13 +114,16 @@ def shared_root(spark: SparkSession) -> str:
     and registered as the checkpoint folder of the context.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="beatlens-")
-        sc.setCheckpointDir(root)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return (configured or current).rstrip("/")
+    root = configured or tempfile.mkdtemp(prefix="beatlens-")
+    sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared working folder."""
     return f"{shared_root(spark)}/beatlens/{name}-{uuid.uuid4().hex}"
