@@ -199,11 +199,13 @@ def firearm_incidents_by_area_year(incidents: DataFrame) -> DataFrame:
 STATION_DISTANCE_FIELDS = ("dr_no", "area", "division", "distance_m")
 
 
-def export_station_distances_csv(spark: SparkSession, incidents: DataFrame, stations: DataFrame, out_dir: str) -> DataFrame:
+def export_station_distances_csv(
+    spark: SparkSession, incidents: DataFrame, stations: DataFrame, out_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Write per-row assigned distances as CSV part files (in parallel, each
-    with the header line), replacing earlier output; return them read back
-    as text."""
-    write_csv_parts(assigned_station_distances(incidents, stations), out_dir)
+    with the header line; ``mode="overwrite"`` replaces earlier output) and
+    return them read back as text."""
+    write_csv_parts(assigned_station_distances(incidents, stations), out_dir, mode)
     schema = ", ".join(f"{c} string" for c in STATION_DISTANCE_FIELDS)
     return spark.read.option("header", True).schema(schema).csv(out_dir)
 
@@ -266,4 +268,4 @@ def run_firearm_incidents_by_area_year(spark: SparkSession, tables_dir: str) ->
 
 def run_export_station_distances_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = tables.fresh_dir(spark, "station_distances_csv")
-    return export_station_distances_csv(spark, *_t(spark, tables_dir), out)
+    return export_station_distances_csv(spark, *_t(spark, tables_dir), out, mode="overwrite")

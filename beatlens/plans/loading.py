@@ -38,13 +38,13 @@ LOADED_COLUMNS = (
 )
 
 
-def parse_incident_lines(lines: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+def parse_incident_lines(lines: DataFrame, quarantine_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Typed records (file_name, line_no and the 28 incident columns) of the
     CSV lines; malformed lines are written to ``quarantine_dir`` as Parquet
     when given."""
     parsed = parse_lines(lines)
     if quarantine_dir is not None:
-        write_parquet(parsed.quarantine, quarantine_dir)
+        write_parquet(parsed.quarantine, quarantine_dir, mode=mode)
     return parsed.records
 
 
@@ -64,27 +64,32 @@ def typed_incidents(incidents: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def load_incidents(
-    spark: SparkSession, incidents: DataFrame, lines: DataFrame, out_dir: str, quarantine_dir: str
+    spark: SparkSession,
+    incidents: DataFrame,
+    lines: DataFrame,
+    out_dir: str,
+    quarantine_dir: str,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Parse the lines (quarantining bad ones), append them to the table,
-    write the typed result as Parquet (replacing earlier output) and return
-    it read back."""
-    records = parse_incident_lines(lines, quarantine_dir)
-    write_parquet(typed_incidents(incidents, records), out_dir)
+    write the typed result as Parquet (``mode="overwrite"`` replaces earlier
+    output) and return it read back."""
+    records = parse_incident_lines(lines, quarantine_dir, mode)
+    write_parquet(typed_incidents(incidents, records), out_dir, mode=mode)
     return spark.read.parquet(out_dir)
 
 
-def stage_incidents_parquet(spark: SparkSession, incidents: DataFrame, out_dir: str) -> DataFrame:
+def stage_incidents_parquet(spark: SparkSession, incidents: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write every incident row unchanged, partitioned by report_year
-    (NULL when the date does not parse), replacing earlier output, and read
-    the staged folder back. Readers filtering on the year then skip whole
-    folders."""
+    (NULL when the date does not parse; ``mode="overwrite"`` replaces earlier
+    output), and read the staged folder back. Readers filtering on the year
+    then skip whole folders."""
     staged = incidents.withColumn("report_year", report_year("date_rptd"))
     # Range-partition on (year, record number): each writer task holds one
     # stretch of one or two years, so every year folder gets a few large
     # files, and a year holding most rows is still split over many tasks.
     staged = staged.repartitionByRange("report_year", "dr_no")
-    write_parquet(staged, out_dir, partition_by=("report_year",))
+    write_parquet(staged, out_dir, partition_by=("report_year",), mode=mode)
     back = spark.read.parquet(out_dir)
     return back.select(*incidents.columns, F.col("report_year").cast("int").alias("report_year"))
 
@@ -102,7 +107,7 @@ def feed_records_not_in_incidents(incidents: DataFrame, lines: DataFrame) -> Dat
 
 def run_parse_incident_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = tables.fresh_dir(spark, "incident_lines_quarantine")
-    return parse_incident_lines(tables.incident_lines(spark, tables_dir), quarantine)
+    return parse_incident_lines(tables.incident_lines(spark, tables_dir), quarantine, mode="overwrite")
 
 
 def run_load_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,11 +117,13 @@ def run_load_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.incident_lines(spark, tables_dir),
         tables.fresh_dir(spark, "incidents_loaded"),
         tables.fresh_dir(spark, "incident_lines_quarantine"),
+        mode="overwrite",
     )
 
 
 def run_stage_incidents_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_incidents_parquet(spark, tables.incidents(spark, tables_dir), tables.fresh_dir(spark, "incidents_by_year"))
+    out = tables.fresh_dir(spark, "incidents_by_year")
+    return stage_incidents_parquet(spark, tables.incidents(spark, tables_dir), out, mode="overwrite")
 
 
 def run_feed_records_not_in_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

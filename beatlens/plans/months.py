@@ -93,15 +93,16 @@ def busiest_areas_by_year(incidents: DataFrame, top: int = 3) -> DataFrame:
 BUSIEST_MONTHS_HEADER = ("Year", "Month", "crime_total", "row_number")
 
 
-def export_busiest_months_csv(spark: SparkSession, incidents: DataFrame, out_dir: str) -> DataFrame:
+def export_busiest_months_csv(spark: SparkSession, incidents: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``busiest_months`` as exactly one CSV file with the published
-    header, replacing earlier output, and return the file read back as text.
+    header (``mode="overwrite"`` replaces earlier output) and return the file
+    read back as text.
 
     The report has at most three rows per year, so one writer task is cheap.
     """
     report = busiest_months(incidents).coalesce(1).sortWithinPartitions("year", "row_number")
     renamed = report.select(*[F.col(a).cast("string").alias(b) for a, b in zip(report.columns, BUSIEST_MONTHS_HEADER)])
-    write_single_csv(renamed, out_dir)
+    write_single_csv(renamed, out_dir, mode)
     back = spark.read.option("header", True).schema(", ".join(f"{c} string" for c in BUSIEST_MONTHS_HEADER)).csv(out_dir)
     return back.orderBy(F.col("Year").cast("int"), F.col("row_number").cast("int"))
 
@@ -128,4 +129,4 @@ def run_busiest_areas_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_export_busiest_months_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = tables.fresh_dir(spark, "busiest_months_csv")
-    return export_busiest_months_csv(spark, tables.incidents(spark, tables_dir), out)
+    return export_busiest_months_csv(spark, tables.incidents(spark, tables_dir), out, mode="overwrite")

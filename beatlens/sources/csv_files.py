@@ -56,12 +56,18 @@ def read_incident_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     )
 
 
-def write_csv(df: DataFrame, out_dir: str, headers: Sequence[str] | None = None, single_file: bool = False) -> None:
-    """Write CSV with a header line (optionally renamed to ``headers``),
-    replacing earlier output. ``single_file`` funnels all rows through one
-    writer task, so it is only for small reports."""
+def write_csv(
+    df: DataFrame,
+    out_dir: str,
+    headers: Sequence[str] | None = None,
+    single_file: bool = False,
+    mode: str = "errorifexists",
+) -> None:
+    """Write CSV with a header line (optionally renamed to ``headers``);
+    ``mode="overwrite"`` replaces earlier output. ``single_file`` funnels all
+    rows through one writer task, so it is only for small reports."""
     if headers is not None:
         df = df.select(*[F.col(c).alias(h) for c, h in zip(df.columns, headers)])
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(out_dir)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(out_dir)

@@ -1,6 +1,8 @@
 """Writers: Parquet staging and CSV exports.
 
-All writers replace earlier output at their target (Spark's overwrite mode).
+Writers fail when their target already exists unless the caller passes
+``mode="overwrite"`` to replace earlier output there, so a path handed in is
+never cleared by default.
 """
 
 from __future__ import annotations
@@ -10,20 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_single_csv(df: DataFrame, out_dir: str) -> None:
+ERROR_IF_EXISTS = "errorifexists"
+
+
+def write_single_csv(df: DataFrame, out_dir: str, mode: str = ERROR_IF_EXISTS) -> None:
     """One CSV part file with a header line. Only for small reports: all rows
     pass through a single writer task."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    df.coalesce(1).write.mode(mode).option("header", True).csv(out_dir)
 
 
-def write_csv_parts(df: DataFrame, out_dir: str) -> None:
+def write_csv_parts(df: DataFrame, out_dir: str, mode: str = ERROR_IF_EXISTS) -> None:
     """CSV part files written in parallel, each starting with the header line."""
-    df.write.mode("overwrite").option("header", True).csv(out_dir)
+    df.write.mode(mode).option("header", True).csv(out_dir)
 
 
-def write_parquet(df: DataFrame, out_dir: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(df: DataFrame, out_dir: str, partition_by: Sequence[str] = (), mode: str = ERROR_IF_EXISTS) -> None:
     """Stage a table as Parquet, optionally partitioned by columns."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(out_dir)

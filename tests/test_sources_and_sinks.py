@@ -37,11 +37,22 @@ def test_incident_csv_round_trip(spark, data_root, scratch_dir):
     assert times.count() > 0
 
 
+def test_writers_refuse_an_existing_target_by_default(spark, data_root, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    inc = tables.incidents(spark, f"{data_root}/sf0.001")
+    out = os.path.join(scratch_dir, "busiest")
+    months.export_busiest_months_csv(spark, inc, out).collect()
+    with pytest.raises(AnalysisException):
+        months.export_busiest_months_csv(spark, inc, out)
+
+
 def test_single_csv_export_has_one_part_and_header(spark, data_root, scratch_dir):
     inc = tables.incidents(spark, f"{data_root}/sf0.001")
     out = os.path.join(scratch_dir, "busiest")
     for _ in range(2):
-        rows = months.export_busiest_months_csv(spark, inc, out).collect()
+        rows = months.export_busiest_months_csv(spark, inc, out, mode="overwrite").collect()
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as fh:
@@ -70,7 +81,7 @@ def test_staged_parquet_equals_input_and_is_stable(spark, data_root, scratch_dir
     inc = tables.incidents(spark, f"{data_root}/odd")
     out = os.path.join(scratch_dir, "staged")
     first = loading.stage_incidents_parquet(spark, inc, out).collect()
-    second = loading.stage_incidents_parquet(spark, inc, out).collect()
+    second = loading.stage_incidents_parquet(spark, inc, out, mode="overwrite").collect()
     assert normalized(r[:-1] for r in first) == normalized(inc.collect())
     assert normalized(first) == normalized(second)
     assert "report_year=" in " ".join(os.listdir(out))
