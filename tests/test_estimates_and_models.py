@@ -167,3 +167,52 @@ def test_join_strategies_agree(spark, data_root):
     assert "BroadcastHashJoin" in ops[("geocode", "broadcast")]
     assert "ShuffledHashJoin" in ops[("geocode", "shuffle_hash")]
     assert "SortMergeJoin" in ops[("station", "merge")]
+
+
+def incident_rows(spark, rows):
+    """Incidents with only the columns the spatial and forecast reports read."""
+    return spark.createDataFrame(rows, "dr_no long, date_rptd string, area long, lat double, lon double, weapon_used_cd int")
+
+
+def test_hotspots_find_planted_blobs(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = []
+    # Locations made up for the test: two dense blobs, each inside one grid
+    # cell, thin background noise and odd rows with unknown or missing
+    # coordinates.
+    for i in range(400):
+        rows.append((i, "01/01/2020 12:00:00 AM", 1, 34.1010 + rng.uniform(0, 0.003), -118.2990 + rng.uniform(0, 0.003), None))
+    for i in range(200):
+        rows.append((1000 + i, "01/01/2020 12:00:00 AM", 2, 34.2510 + rng.uniform(0, 0.003), -118.4990 + rng.uniform(0, 0.003), None))
+    for i in range(100):
+        rows.append((2000 + i, "01/01/2020 12:00:00 AM", 3, rng.uniform(33.8, 34.4), rng.uniform(-118.7, -118.1), None))
+    rows += [(3000, None, 4, 0.0, 0.0, None), (3001, "junk", 4, None, -118.3, None), (3002, None, 4, 34.1, 0.0, None)]
+    got = spatial.incident_hotspot_clusters(incident_rows(spark, rows)).collect()
+    big = [r for r in got if r.incidents >= 100]
+    assert len(big) == 2
+    assert big[0].cluster == 1 and 400 <= big[0].incidents <= 410
+    assert 200 <= big[1].incidents <= 210
+    assert big[0].cells == 1 and big[1].cells == 1
+    assert abs(big[0].centre_lat - 34.1025) < 0.001 and abs(big[1].centre_lon + 118.4975) < 0.001
+
+
+def test_forecast_recovers_trend_and_season(spark):
+    rows = []
+    n = 0
+    # A made-up history: area 7 grows by 2 incidents a month with a July peak.
+    for y in (2019, 2020, 2021, 2022):
+        for m in range(1, 13):
+            t = (y - 2019) * 12 + m - 1
+            count = 50 + 2 * t + (15 if m == 7 else 0)
+            for _ in range(count):
+                rows.append((n, f"{m:02d}/15/{y} 12:00:00 AM", 7, 34.0, -118.0, None))
+                n += 1
+    rows.append((n, "13/45/2022 12:00:00 AM", 7, 34.0, -118.0, None))
+    fc = {(r.year, r.month): r.forecast for r in models.forecast_monthly_counts(incident_rows(spark, rows), horizon=7).collect()}
+    assert sorted(fc) == [(2023, m) for m in range(1, 8)]
+    for m in range(1, 8):
+        t = 48 + m - 1
+        want = 50 + 2 * t + (15 if m == 7 else 0)
+        assert abs(fc[(2023, m)] - want) <= 0.05 * want
