@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatlens.functions.codes import is_firearm, is_located
 from beatlens.operators.grid_clusters import connected_cells, dense_cells, grid_cells
-from beatlens.operators.kmeans import MAX_CENTRES, weighted_kmeans
+from beatlens.operators.kmeans import MAX_CENTRES, weighted_kmeans, weighted_kmeans_distributed
 from beatlens.sources import tables
 
 MAX_ROUNDS = 50
@@ -39,6 +39,19 @@ def station_relocation_kmeans(incidents: DataFrame, stations: DataFrame, max_rou
         .groupBy("lat", "lon")
         .agg(F.count("*").alias("w"))
     )
+    if len(sites) > MAX_CENTRES:
+        # Too many stations for one literal array: centres stay distributed,
+        # identified by prec so that ties still go to the lower prec.
+        start = stations.select(F.col("prec").alias("idx"), F.col("y").alias("ca"), F.col("x").alias("cb"))
+        final, rounds = weighted_kmeans_distributed(points, "lat", "lon", "w", start, max_rounds)
+        return stations.select("prec", "division").join(final.withColumnRenamed("idx", "prec"), "prec").select(
+            "prec",
+            "division",
+            F.col("ca").alias("lat"),
+            F.col("cb").alias("lon"),
+            "points",
+            F.lit(rounds).cast("int").alias("rounds"),
+        )
     centres, counts, rounds = weighted_kmeans(points, "lat", "lon", "w", [(r["y"], r["x"]) for r in sites], max_rounds)
     rows = [
         (r["prec"], r["division"], float(c[0]), float(c[1]), int(n), rounds)

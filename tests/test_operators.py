@@ -157,3 +157,19 @@ def test_grid_search_far_points_and_many_stations(spark):
     want = {r.dr_no: (r.prec, r.distance_m) for r in nearest_per_key(pts, StationSet(st), "dr_no").collect()}
     assert got == want
     assert got[2][0] == 500 and got[4] == (0, 0)
+
+
+def test_distributed_kmeans_equals_array_kmeans(spark, data_root, monkeypatch):
+    from beatlens.plans import spatial
+    from beatlens.sources import tables
+
+    d = f"{data_root}/sf0.001"
+    inc, st = tables.incidents(spark, d), tables.stations(spark, d)
+    small = {r.prec: r for r in spatial.station_relocation_kmeans(inc, st).collect()}
+    monkeypatch.setattr(spatial, "MAX_CENTRES", 0)
+    big = {r.prec: r for r in spatial.station_relocation_kmeans(inc, st).collect()}
+    assert small.keys() == big.keys()
+    for prec, r in small.items():
+        o = big[prec]
+        assert (r.division, r.points, r.rounds) == (o.division, o.points, o.rounds)
+        assert abs(r.lat - o.lat) < 1e-9 and abs(r.lon - o.lon) < 1e-9
