@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlens.functions.clock import DAY_PART_NAMES, day_part
 from beatlens.functions.codes import is_firearm, is_located
 from beatlens.functions.dates import report_year
 from beatlens.functions.formatting import mean_metres_half_up, metres_as_km_text
@@ -33,12 +34,9 @@ QUANTILE_ACCURACY = 10_000
 def firearm_points(incidents: DataFrame, dated: bool = True) -> DataFrame:
     """Located firearm rows: dr_no, area, lat, lon (and year when ``dated``,
     dropping rows whose report date does not parse)."""
-    kept = incidents.where(is_firearm("weapon_used_cd") & is_located("lat", "lon"))
-    if not dated:
-        return kept.select("dr_no", "area", "lat", "lon")
-    return kept.select("dr_no", "area", "lat", "lon", report_year("date_rptd").alias("year")).where(
-        F.col("year").isNotNull()
-    )
+    if dated:
+        return firearm_points_with(incidents)
+    return incidents.where(is_firearm("weapon_used_cd") & is_located("lat", "lon")).select("dr_no", "area", "lat", "lon")
 
 
 def station_lookup(stations: DataFrame) -> DataFrame:
@@ -174,6 +172,31 @@ def station_catchment_counts(incidents: DataFrame, stations: DataFrame) -> DataF
     )
 
 
+def station_workload_by_day_part(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Firearm record numbers per nearest station and part of the day, for
+    shift planning: prec, division, day_part, records.
+
+    Each record counts once, at its nearest station (as in
+    ``nearest_station_per_record``) and in the part of the day of the row
+    that won; records whose winning row has no valid time are left out.
+    """
+    part_code = F.when(day_part("time_occ").isNotNull(), F.array_position(F.array(*[F.lit(p) for p in DAY_PART_NAMES]), day_part("time_occ")))
+    points = firearm_points_with(incidents, part_code.cast("int").alias("part"))
+    best = nearest_station(points, stations, "dr_no", extra_min_by=("part",))
+    named = best.where(F.col("part").isNotNull()).select(
+        "prec", "division", F.element_at(F.array(*[F.lit(p) for p in DAY_PART_NAMES]), F.col("part")).alias("day_part")
+    )
+    return named.groupBy("prec", "division", "day_part").agg(F.count("*").alias("records"))
+
+
+def firearm_points_with(incidents: DataFrame, *extra) -> DataFrame:
+    """``firearm_points`` (dated) with extra columns computed from the row."""
+    kept = incidents.where(is_firearm("weapon_used_cd") & is_located("lat", "lon"))
+    return kept.select("dr_no", "area", "lat", "lon", report_year("date_rptd").alias("year"), *extra).where(
+        F.col("year").isNotNull()
+    )
+
+
 def firearm_incidents_located(incidents: DataFrame) -> DataFrame:
     """Per area: located firearm rows and their distinct record numbers."""
     return (
@@ -258,6 +281,10 @@ def run_station_catchment_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return station_catchment_counts(*_t(spark, tables_dir))
 
 
+def run_station_workload_by_day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_workload_by_day_part(*_t(spark, tables_dir))
+
+
 def run_firearm_incidents_located(spark: SparkSession, tables_dir: str) -> DataFrame:
     return firearm_incidents_located(tables.incidents(spark, tables_dir))
 
