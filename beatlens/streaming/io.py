@@ -26,8 +26,9 @@ def table_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trig
 def epoch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch to ``out_dir/epoch=N``.
 
-    A replayed batch has the same id and the same input, so it replaces its
-    own folder: output is written exactly once.
+    A replayed batch has the same id and the same input, so it replaces the
+    folder its own earlier attempt wrote (never anything else): output is
+    written exactly once.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
