@@ -52,6 +52,28 @@ def approx_top_locations(incidents: DataFrame, share: float = HEAVY_HITTER_SHARE
     return counts.where(F.col("est_rows") >= total * F.lit(share))
 
 
+def repeat_incident_locations(incidents: DataFrame, min_years: int = 2) -> DataFrame:
+    """Located points with incidents reported in at least ``min_years``
+    distinct calendar years, for prevention work: lat, lon, years,
+    incidents, first_year, last_year (rows with a report date only).
+
+    Rows are first reduced to distinct (point, year) counts map-side, so a
+    point holding many rows is combined before the shuffle."""
+    dated = incidents.where(is_located("lat", "lon")).select("lat", "lon", report_year("date_rptd").alias("year"))
+    per_year = dated.where(F.col("year").isNotNull()).groupBy("lat", "lon", "year").agg(F.count("*").alias("n"))
+    per_point = per_year.groupBy("lat", "lon").agg(
+        F.count("*").alias("years"),
+        F.sum("n").alias("incidents"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    return per_point.where(F.col("years") >= min_years)
+
+
+def run_repeat_incident_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_incident_locations(tables.incidents(spark, tables_dir))
+
+
 def run_approx_distinct_locations_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_locations_by_area(tables.incidents(spark, tables_dir))
 
