@@ -152,12 +152,10 @@ def evolve(population: list[Packing], pieces: np.ndarray, capacity: int, seed: i
     """One island's round: the population after some generations, best first. Stops at the lower bound."""
     rng = np.random.default_rng(seed)
     least = -(-int((pieces * np.arange(len(pieces))).sum()) // capacity)
-    population = list(population)
-    while len(population) < POPULATION:
+    population = sorted(population, key=lambda p: badness(p, capacity))
+    while len(population) < POPULATION and not (population and used(population[0]) == least):
         population.append(best_fit(pieces.copy(), capacity, rng, whim=0.1 * (len(population) > 0)))
-        if used(population[-1]) == least:
-            break
-    population.sort(key=lambda p: badness(p, capacity))
+        population.sort(key=lambda p: badness(p, capacity))
     for _ in range(GENERATIONS):
         if used(population[0]) == least or len(population) < 2:
             break

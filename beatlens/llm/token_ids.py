@@ -38,6 +38,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Known(dict):
+    """Numbers of remembered pieces; -1 for others."""
+
+    def __missing__(self, piece: str) -> int:
+        return -1
+
+
 class Encoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -45,26 +52,70 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        # Vocabularies mark where a word ends, or else the space before it.
+        self.last = np.array([t.endswith("</w>") for t in tokens])
+        self.first = np.array([t.startswith("\u0120") for t in tokens])
+        # "Word" and "word" have the same ids where case is folded.
+        self.folds_case = self.ids_of(["Word"]) == self.ids_of(["word"])
+        marks = {m: self.ids_of([m])[0] for m in (",", ".")}
+        self.marks = {m: ids[0] for m, ids in marks.items() if len(ids) == 1}
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Known()
         self.ids = np.zeros(1 << 20, np.uint32)
         self.begin = np.zeros(REMEMBERED_PIECES + 1, np.int64)
 
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters, each after a space, and their lengths: encoded together and cut at the marks."""
+        flat, lengths = [], []
+        for begin in range(0, len(words), 1000):
+            some = words[begin : begin + 1000]
+            ids = np.array(self.ids_of([" " + " ".join(some)])[0], np.uint32)
+            ends = np.flatnonzero(self.last[ids]) + 1 if self.last.any() else np.append(np.flatnonzero(self.first[ids]), len(ids))[1:]
+            if len(ends) != len(some):
+                each = self.ids_of([" " + word for word in some])
+                ids, ends = np.array(list(chain.from_iterable(each)), np.uint32), np.cumsum([len(x) for x in each])
+            flat.append(ids)
+            lengths.append(np.diff(ends, prepend=0))
+        return np.concatenate([np.zeros(0, np.uint32), *flat]), np.concatenate([np.zeros(0, np.int64), *lengths])
+
     def learn(self, pieces: list[str]) -> None:
-        whole = [p[1:] if p[:1] == "\0" else " " + p for p in pieces]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+        """Remember the ids of new pieces. A word with a comma or full stop is put together from both."""
+        stems = [p[:-1] if p[-1:] in self.marks else p for p in pieces]
+        if self.folds_case:
+            stems = [s.lower() if s.isascii() else s for s in stems]
+        words = list({s for s in stems if s.isalpha()})
+        number = dict(zip(words, range(len(words)), strict=True))
+        flat, own = self.ids_of_words(words)
+        rest = [p for p, s in zip(pieces, stems, strict=True) if s not in number]
+        each = self.ids_of([p[1:] if p[:1] == "\0" else " " + p for p in rest])
+        own = np.concatenate([own, np.fromiter(map(len, each), np.int64, len(each))])
+        flat = np.concatenate([flat, np.fromiter(chain.from_iterable(each), np.uint32)])
+
+        index = np.fromiter((number.get(s, -1) for s in stems), np.int64, len(stems))
+        other = index < 0
+        index[other] = len(words) + np.arange(len(rest))
+        mark = np.fromiter((self.marks.get(p[-1:], -1) for p in pieces), np.int64, len(pieces))
+        marked = (mark >= 0) & ~other
+        lengths = own[index] + marked
+        ends, begins = np.cumsum(lengths), np.cumsum(own) - own
+        # Where a mark follows, the id read for it is the next word's and is replaced.
+        new = np.append(flat, 0)[np.repeat(begins[index] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
+        new[ends[marked] - 1] = mark[marked]
+
         n, used = len(self.known), int(self.begin[len(self.known)])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        new = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-        while n + len(found) >= len(self.begin):
+        while n + len(pieces) >= len(self.begin):
             self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
         while used + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[used : used + len(new)] = new
-        self.begin[n + 1 : n + 1 + len(found)] = used + np.cumsum(lengths)
-        self.known.update(zip(pieces, range(n, n + len(found)), strict=True))
+        self.begin[n + 1 : n + 1 + len(pieces)] = used + ends
+        self.known.update(zip(pieces, range(n, n + len(pieces)), strict=True))
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, ``end_id`` after each; and the bounds of the texts."""
@@ -80,9 +131,11 @@ class Encoder:
                 own = pieces_of(text)
                 pieces += own
                 counts.append(len(own))
-        if new := list(set(pieces).difference(self.known)):
-            self.learn(new)
         index = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        if len(new := np.flatnonzero(index < 0)):
+            missing = [pieces[i] for i in new.tolist()]
+            self.learn(list(dict.fromkeys(missing)))
+            index[new] = np.fromiter(map(self.known.__getitem__, missing), np.int64, len(missing))
         begin, lengths = self.begin[index], self.begin[index + 1] - self.begin[index]
         ends = np.cumsum(lengths)
         flat = self.ids[np.repeat(begin - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
