@@ -4,8 +4,8 @@
 2. Two sets that link share one of the first shingles of each in any common
    order. The order puts frequent shingles last, so that a passage that many
    documents share rarely brings them together.
-3. Sets that share such a shingle meet in tasks, twice, by different keys and
-   with large groups dealt over many tasks. A task builds inverted lists of its
+3. Sets that share such a shingle meet in tasks; large groups are dealt over
+   several tasks, twice and in different ways. A task builds inverted lists of its
    sets and answers for each set a T-occurrence query with DivideSkip: short
    lists are merged and counted, long lists only probed for sets that can still
    reach the required overlap. Sets already known to be connected are skipped,
@@ -14,7 +14,7 @@
    all shared shingles and, where these allow a link, compared in full. Every
    link between two components is found, so components are exact.
 
-Sets and shingles are compared by 64-bit hashes.
+Sets are told apart by 64-bit hashes of their shingles and compared by 48 bits of these.
 
 Odd input: a NULL or empty text, or one without words, has an empty set and is
 linked with nothing. A row with a NULL id is linked with nothing and has a NULL
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from beatlens.llm.text_arrays import Texts, mixed, shingles, slices, words
 from beatlens.operators.components import connected_components
-from beatlens.sources.tables import fresh_dir, read_table
+from beatlens.sources.tables import broadcast_if_bounded, fresh_dir, read_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -40,6 +40,7 @@ PERCENT = 85
 FREQUENT_SHINGLES = 1 << 17
 GROUP_SETS = 1000
 TASK_SHINGLES = 1 << 20
+BROADCAST_ROWS = 500_000
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -66,15 +67,25 @@ def set_id(own: np.ndarray) -> int:
     return int(value.astype(np.int64)[0])
 
 
+def packed(own: np.ndarray) -> bytes:
+    """Six bytes of each shingle, enough to compare two sets."""
+    return own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(own: pa.BinaryScalar) -> np.ndarray:
+    six = np.frombuffer(own.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(six, ((0, 0), (0, 2))).reshape(-1).view("<u8")
+
+
 def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, and a level from 1 to 60 that grows with their frequency."""
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [own for part in slices(batch.column(0)) for own in shingle_sets(part, size)]
-            if sets:
+            for part in slices(batch.column(0)):
+                sets = shingle_sets(part, size)
                 value, n = np.unique(np.concatenate(sets), return_counts=True)
-                keep = n >= max(4, len(sets) // 500)
+                keep = n >= max(4, len(sets) // 250)
                 yield pa.RecordBatch.from_arrays([pa.array(value[keep].astype(np.int64)), pa.array(n[keep])], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(often, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -174,7 +185,7 @@ def task_links(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for node, own in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 nodes.append(node)
-                held.append(np.frombuffer(own.as_buffer(), np.uint64))
+                held.append(unpacked(own))
                 waiting += len(held[-1])
                 if waiting > TASK_SHINGLES:
                     yield found()
@@ -208,19 +219,24 @@ def links_between(entries: DataFrame, components: DataFrame, nodes: DataFrame, s
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / F.lit(100 + percent))
     rest = F.ceil(ends_first * percent / F.lit(100)) - 1
     possible = known.where(F.col("shared") + rest >= overlap).select("a", "b")
+    folder = fresh_dir(sets.sparkSession, "possible-links")
+    possible.write.parquet(folder)
+    possible = sets.sparkSession.read.schema(possible.schema).parquet(folder)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two))
+                x, y = unpacked(one), unpacked(two)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    return possible.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
+    # Only sets that are in a pair are moved.
+    possible = broadcast_if_bounded(possible, BROADCAST_ROWS)
+    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")).join(possible, "a")
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")).join(possible, "b")
+    return first.join(second, ["a", "b"]).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -234,20 +250,22 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     first = stored(prefixes(docs, frequent_shingles(docs, size), size, percent), "first-shingles")
-    by_id = first.where("doc_id is not null and node is not null")
-    nodes = by_id.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min(F.element_at("firsts", -1)).alias("last"))
+    one = F.min(F.struct("doc_id", "n_shingles", "firsts")).alias("one")
+    nodes = first.where("doc_id is not null and node is not null").groupBy("node").agg(one)
+    nodes = stored(nodes.select("node", "one.*", F.element_at("one.firsts", -1).alias("last")), "sets")
 
     # First shingles that two different sets share.
-    entries = by_id.join(nodes.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
-    entries = entries.select("node", "n_shingles", F.explode("firsts").alias("shingle"))
-    same = Window.partitionBy("shingle")
-    entries = entries.withColumn("sharing", F.count("*").over(same)).where("sharing > 1")
+    entries = nodes.select("node", "n_shingles", F.explode("firsts").alias("shingle"))
+    entries = entries.withColumn("sharing", F.count("*").over(Window.partitionBy("shingle"))).where("sharing > 1")
     entries = stored(entries, "shared-shingles")
+    nodes = nodes.drop("firsts")
 
-    # Each such set goes to two tasks with others that share its first or last shared shingle.
+    # Each such set meets others that share its first shared shingle. Groups that take several tasks are
+    # dealt a second time, in another way, which connects the tasks.
     size_of = F.struct("shingle", "sharing")
     meet = entries.groupBy("node").agg(F.min(size_of).alias("one"), F.max(size_of).alias("two"))
     wanted = nodes.join(meet, "node").select("doc_id", F.col("node").alias("wanted"), "one", "two")
+    wanted = broadcast_if_bounded(stored(wanted, "wanted-sets"), BROADCAST_ROWS)
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,18 +273,19 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
                 sets = shingle_sets(part, size)
                 rows = batch.slice(part.first_row, len(part)).select([0, 2, 3])
                 same = pa.array([len(s) > 0 and set_id(s) == w for s, w in zip(sets, rows.column(0).to_pylist(), strict=True)], pa.bool_())
-                columns = [*rows.columns, pa.array([s.tobytes() for s in sets], pa.binary())]
+                columns = [*rows.columns, pa.array([packed(s) for s in sets], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "one", "two", "shingles"]).filter(same)
 
     meeting = "struct<shingle: bigint, sharing: bigint>"
-    texts = wanted.join(docs, "doc_id").select("wanted", "text", "one", "two")
-    sets = stored(texts.mapInArrow(with_sets, f"node bigint, one {meeting}, two {meeting}, shingles binary"), "shingle-sets").dropDuplicates(["node"])
+    texts = docs.join(wanted, "doc_id").select("wanted", "text", "one", "two")
+    sets = stored(texts.mapInArrow(with_sets, f"node bigint, one {meeting}, two {meeting}, shingles binary"), "shingle-sets")
 
     def dealt(which: str, turn: int) -> DataFrame:
         groups = F.ceil(F.col(f"{which}.sharing") / F.lit(GROUP_SETS))
-        return sets.select("node", "shingles", F.col(f"{which}.shingle").alias("key"), F.pmod(F.xxhash64("node", F.lit(turn)), groups).alias("part"))
+        return sets.withColumns({"key": F.col(f"{which}.shingle"), "part": F.pmod(F.xxhash64("node", F.lit(turn)), groups)})
 
-    together = dealt("one", 1).union(dealt("two", 2)).repartition("key", "part").sortWithinPartitions("key", "part")
+    again = dealt("two", 2).where(F.greatest("one.sharing", "two.sharing") > GROUP_SETS)
+    together = dealt("one", 1).union(again).select("node", "shingles", "key", "part").repartition("key", "part").sortWithinPartitions("key", "part")
     near = stored(task_links(together, percent), "links")
     components = stored(connected_components(near, "a", "b"), "components")
     rest = stored(links_between(entries, components, nodes, sets, percent), "links")
