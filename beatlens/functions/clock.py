@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_SHAPE = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
+CLOCK_SHAPE = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 
 # Parts of the day as [start, end) in HHmm; Night wraps past midnight.
 DAY_PARTS = (

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 # Two-digit month and day, four-digit year, 12-hour clock 01-12, upper-case AM/PM.
 REPORT_DATE_SHAPE = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4} "
-    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 )
 
 # Job record timestamps such as 2024-01-07T16:10:27.965GMT (always UTC).
-JOB_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}GMT$"
+JOB_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}GMT\z"
 
 
 def _col(c: str | Column) -> Column:
