@@ -2,10 +2,8 @@
 
 Points are snapped to square cells; cells holding at least ``density``
 times the mean count of non-empty cells are dense; dense cells touching
-(including diagonally) form one cluster. Components are found by iterative
-minimum-label propagation over the dense-cell adjacency (a join per round on
-dense cells only, never on points), checkpointed every round so the lineage
-stays short.
+(including diagonally) form one cluster. Components are found over
+pairs of touching dense cells, never over points.
 """
 
 from __future__ import annotations
@@ -13,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.sources.tables import shared_root
+from beatlens.operators.components import connected_components
 
-NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
+NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
 
 def grid_cells(points: DataFrame, lat: str, lon: str, cell_deg: float) -> DataFrame:
@@ -31,25 +29,15 @@ def dense_cells(cells: DataFrame, density: float) -> DataFrame:
     return cells.where(F.col("n") >= mean * F.lit(density))
 
 
-def connected_cells(dense: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_cells(dense: DataFrame) -> DataFrame:
     """Label each dense cell with the smallest cell id of its component:
     cx, cy, label."""
-    shared_root(dense.sparkSession)
-    cid = F.col("cx") * F.lit(1 << 32) + F.col("cy")
-    nodes = dense.select("cx", "cy", cid.alias("label")).checkpoint(eager=True)
+    nodes = dense.select("cx", "cy", (F.col("cx") * F.lit(1 << 32) + F.col("cy")).alias("cell"))
+    # Each cell looks at one of every two opposite neighbours, which covers every touching pair once.
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
-    for _ in range(max_rounds):
-        # Each cell offers its label to its eight neighbours; a dense
-        # neighbour keeps the smallest offer.
-        offers = nodes.select("cx", "cy", "label", F.explode(offsets).alias("_o")).select(
-            (F.col("cx") + F.col("_o.dx")).alias("cx"), (F.col("cy") + F.col("_o.dy")).alias("cy"), "label"
-        )
-        best = offers.groupBy("cx", "cy").agg(F.min("label").alias("offer"))
-        updated = nodes.join(best, ["cx", "cy"], "left").select(
-            "cx", "cy", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_chg")
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_chg")).limit(1).count()
-        nodes = updated.drop("_chg")
-        if changed == 0:
-            break
-    return nodes
+    beside = nodes.select(F.col("cell").alias("other"), "cx", "cy", F.explode(offsets).alias("_o")).select(
+        "other", (F.col("cx") + F.col("_o.dx")).alias("cx"), (F.col("cy") + F.col("_o.dy")).alias("cy")
+    )
+    components = connected_components(beside.join(nodes, ["cx", "cy"]), "cell", "other")
+    labelled = nodes.join(components, nodes["cell"] == components["node"], "left")
+    return labelled.select("cx", "cy", F.coalesce("component", "cell").alias("label"))

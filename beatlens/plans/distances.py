@@ -23,12 +23,14 @@ from beatlens.functions.codes import is_firearm, is_located
 from beatlens.functions.dates import report_year
 from beatlens.functions.formatting import mean_metres_half_up, metres_as_km_text
 from beatlens.functions.geodesy import with_geodesic_distance
-from beatlens.operators.nearest import StationSet, nearest_station
+from beatlens.operators.nearest import nearest_station
 from beatlens.operators.ranking import sort_small
 from beatlens.sources import tables
 from beatlens.sources.files import write_csv_parts
 
 QUANTILE_ACCURACY = 10_000
+# Stations that one row carries while incidents are paired with all of them.
+STATIONS_PER_ROW = 1000
 
 
 def firearm_points(incidents: DataFrame, dated: bool = True) -> DataFrame:
@@ -110,10 +112,12 @@ def approx_distance_quantiles_by_division(incidents: DataFrame, stations: DataFr
 def station_distance_matrix(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Every located firearm row paired with every station (the pairs are the
     requested output): dr_no, lat, lon, prec, distance_m."""
-    st = StationSet(stations)
-    pairs = firearm_points(incidents, dated=False).select(
-        "dr_no", "lat", "lon", F.explode(st.array()).alias("_s")
-    )
+    sites = stations.select("prec", F.col("y").alias("lat"), F.col("x").alias("lon"))
+    parts = -(-sites.count() // STATIONS_PER_ROW)
+    part = F.pmod(F.xxhash64("prec", "lat", "lon"), F.lit(max(parts, 1))).cast("int")
+    lists = sites.groupBy(part.alias("_part")).agg(F.collect_list(F.struct("prec", "lat", "lon")).alias("_list"))
+    points = firearm_points(incidents, dated=False).select("dr_no", "lat", "lon", F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1))).alias("_part"))
+    pairs = points.join(tables.broadcast_if_bounded(lists, 100), "_part").select("dr_no", "lat", "lon", F.explode("_list").alias("_s"))
     flat = pairs.select(
         "dr_no", "lat", "lon", F.col("_s.prec").alias("prec"), F.col("_s.lat").alias("st_lat"), F.col("_s.lon").alias("st_lon")
     )

@@ -94,7 +94,8 @@ def predict_firearm_use(incidents: DataFrame) -> DataFrame:
 
 
 FORECAST_HORIZON = 6
-HISTORY_MONTHS = 36
+# A month counts as reported when it has this share of the median month's rows.
+REPORTED_SHARE = 0.1
 
 
 def monthly_area_counts(incidents: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def monthly_area_counts(incidents: DataFrame) -> DataFrame:
 
 
 def forecast_from_counts(
-    counts: DataFrame, last_month: int, horizon: int = FORECAST_HORIZON, history: int = HISTORY_MONTHS
+    counts: DataFrame, last_month: int, history: int, horizon: int = FORECAST_HORIZON
 ) -> DataFrame:
     """Fit per area on months (last_month - history, last_month] and forecast
     ``horizon`` months after ``last_month``.
@@ -147,12 +148,21 @@ def forecast_from_counts(
     )
 
 
-def forecast_monthly_counts(incidents: DataFrame, horizon: int = FORECAST_HORIZON, history: int = HISTORY_MONTHS) -> DataFrame:
-    """Forecast the ``horizon`` months after the last reported month, per area."""
+def forecast_monthly_counts(incidents: DataFrame, horizon: int = FORECAST_HORIZON, history: int | None = None) -> DataFrame:
+    """Forecast the ``horizon`` months after the last reported month, per area,
+    from all months since the first reported one or from the last ``history``.
+
+    Months with hardly any rows, such as those of a mistyped year, don't
+    extend the series. Without incidents there is no row.
+    """
     tables.shared_root(incidents.sparkSession)
     counts = monthly_area_counts(incidents).checkpoint(eager=True)
-    last_month = counts.agg(F.max("m")).first()[0]
-    return forecast_from_counts(counts, int(last_month), horizon, history)
+    months = counts.groupBy("m").agg(F.sum("n").alias("n"))
+    usual = months.agg((F.median("n") * REPORTED_SHARE).alias("least"))
+    first, last = months.join(F.broadcast(usual), F.col("n") >= F.col("least")).agg(F.min("m"), F.max("m")).first()
+    if last is None:
+        return forecast_from_counts(counts, 0, 1, horizon)
+    return forecast_from_counts(counts, last, history or last - first + 1, horizon)
 
 
 def run_predict_firearm_use(spark: SparkSession, tables_dir: str) -> DataFrame:
