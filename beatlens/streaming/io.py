@@ -11,16 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 EPOCH = "epoch"
 
 
-def table_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``glob`` as a stream, one file
-    per micro-batch by default. The schema is taken from the files once."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of part files, as a stream.
+
+    A micro-batch takes ``max_files_per_trigger`` files, by default a few for
+    each core of the cluster. The schema is taken from the files once."""
+    files = max_files_per_trigger or 4 * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files).parquet(path)
 
 
 def epoch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:

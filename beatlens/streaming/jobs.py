@@ -21,7 +21,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str, int]:
 
 
 def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_stream(spark, tables_dir, "incidents.parquet")
+    return table_stream(spark, tables.table_path(tables_dir, "incidents"))
 
 
 def run_stream_busiest_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def run_stream_nearest_station(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_stream_job_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.stream_job_seconds(spark, table_stream(spark, tables_dir, "job_runs.parquet"), *_dirs(spark, "stream_jobs"))
+    return reports.stream_job_seconds(spark, table_stream(spark, tables.table_path(tables_dir, "job_runs")), *_dirs(spark, "stream_jobs"))
 
 
 def run_stream_incident_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stream_incident_lines_ingest(
-        spark, table_stream(spark, tables_dir, "incident_lines.parquet"), *_dirs(spark, "stream_lines")
+        spark, table_stream(spark, tables.table_path(tables_dir, "incident_lines")), *_dirs(spark, "stream_lines")
     )

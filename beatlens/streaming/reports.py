@@ -25,6 +25,7 @@ from beatlens.plans.jobs import distinct_jobs
 from beatlens.plans.months import TOP_MONTHS
 from beatlens.plans.zips import geocode_incidents
 from beatlens.sources.csv_text import parse_marked_lines
+from beatlens.sources.tables import broadcast_if_bounded
 from beatlens.streaming.io import all_epochs, epoch_writer, latest_epoch, run_until_caught_up
 
 
@@ -189,11 +190,10 @@ def stream_incident_lines_ingest(
 ) -> DataFrame:
     """Parse a stream of raw CSV lines into typed records, exactly once.
 
-    Lines arrive in (file_name, line_no) order, so a file's first line (its
-    header) arrives no later than the rest of the file. Each micro-batch
-    records the headers it sees, drops every line equal to its file's header,
-    and writes records and quarantined lines under its own epoch, so a
-    replayed batch replaces its output instead of repeating it. Returns all
+    Each micro-batch writes the headers, records and quarantined lines that it
+    sees under its own epoch, so a replayed batch replaces its output instead
+    of repeating it. A part of a file may arrive before its first line; copies
+    of the header are therefore dropped when the records are read. Returns all
     committed records: file_name, line_no and the 28 incident columns.
     """
     headers_dir, records_dir, quarantine_dir = (f"{out_dir}/{p}" for p in ("headers", "records", "quarantine"))
@@ -204,11 +204,7 @@ def stream_incident_lines_ingest(
             batch.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header")).write.mode(
                 "overwrite"
             ).parquet(f"{headers_dir}/epoch={epoch_id}")
-            headers = spark.read.parquet(headers_dir).select("file_name", "header")
-            marked = batch.join(headers, "file_name", "left").select(
-                "file_name", "line_no", "line", F.coalesce(F.col("line") == F.col("header"), F.lit(False)).alias("is_header")
-            )
-            parsed = parse_marked_lines(marked)
+            parsed = parse_marked_lines(batch.withColumns({"is_header": F.lit(False), "line_hash": F.xxhash64("line")}), keep=("line_hash",))
             parsed.records.write.mode("overwrite").parquet(f"{records_dir}/epoch={epoch_id}")
             parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch_id}")
         finally:
@@ -220,4 +216,5 @@ def stream_incident_lines_ingest(
         checkpoint_dir,
         state_partitions,
     )
-    return spark.read.parquet(records_dir).drop("epoch")
+    headers = spark.read.parquet(headers_dir).select("file_name", F.xxhash64("header").alias("line_hash")).distinct()
+    return spark.read.parquet(records_dir).join(broadcast_if_bounded(headers), ["file_name", "line_hash"], "left_anti").drop("epoch", "line_hash")

@@ -38,11 +38,11 @@ def run_in_two_sessions(spark, scratch_dir, df, report, parts=4, order=()):
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
     half = len(files) // 2
     deliver(files[:half], source, 0)
-    report(table_stream(spark, source, "*.parquet"), out, ck)
+    report(table_stream(spark, source, max_files_per_trigger=1), out, ck)
     deliver(files[half:], source, half)
-    report(table_stream(spark, source, "*.parquet"), out, ck)
+    report(table_stream(spark, source, max_files_per_trigger=1), out, ck)
     # A restart with nothing new must not change the result.
-    return report(table_stream(spark, source, "*.parquet"), out, ck)
+    return report(table_stream(spark, source, max_files_per_trigger=1), out, ck)
 
 
 def same(a, b):
