@@ -90,7 +90,7 @@ def stage_incidents_parquet(spark: SparkSession, incidents: DataFrame, out_dir:
     # files, and a year holding most rows is still split over many tasks.
     staged = staged.repartitionByRange("report_year", "dr_no")
     write_parquet(staged, out_dir, partition_by=("report_year",), mode=mode)
-    back = spark.read.parquet(out_dir)
+    back = spark.read.schema(staged.schema).parquet(out_dir)
     return back.select(*incidents.columns, F.col("report_year").cast("int").alias("report_year"))
 
 

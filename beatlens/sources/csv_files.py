@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlens.sources.csv_text import number_or_null
 from beatlens.sources.tables import INCIDENT_COLUMNS
 
 CSV_OPTIONS = {
@@ -50,7 +51,7 @@ def read_incident_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         raise ValueError(f"expected {len(INCIDENT_COLUMNS)} columns, found {len(cols)}")
     return text.select(
         *[
-            (F.col(c) if typ == "string" else F.col(c).try_cast(typ)).alias(name)
+            (F.col(c) if typ == "string" else number_or_null(F.col(c), typ)).alias(name)
             for c, (name, typ) in zip(cols, INCIDENT_COLUMNS)
         ]
     )

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from beatlens.sources.tables import INCIDENT_COLUMNS, broadcast_if_bounded
 
-# One CSV field: quoted (doubled quotes inside) or bare. Possessive
-# quantifiers keep the Java regex engine linear on long fields.
-FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-LINE_SHAPE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
+# One CSV field: quoted (doubled quotes inside) or bare, where quotes may stand
+# in pairs. Possessive quantifiers keep the regex engine linear on long fields.
+FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)|(?:[^",]++(?:"[^",]*+")?+)*+'
+LINE_SHAPE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z"
+WHOLE = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 FIELD_AFTER_COMMA = rf",({FIELD})"
 
 
@@ -36,15 +38,20 @@ class ParsedLines(NamedTuple):
 def csv_fields(line: Column) -> Column:
     """Array of the unquoted fields of a well-formed CSV line.
 
-    An unquoted empty field is NULL; a quoted one keeps its exact text.
+    An empty field is NULL, quoted or not; others keep their exact text.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), 1)
-    return F.transform(
+    text = F.transform(
         raw,
         lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
-        .when(f == "", F.lit(None).cast("string"))
         .otherwise(f),
     )
+    return F.transform(text, lambda f: F.when(f != "", f))
+
+
+def number_or_null(value: Column, typ: str) -> Column:
+    """Text as a number of type ``typ``; NULL unless it is written as one (``NaN`` and ``1.5f`` are not)."""
+    return F.when(value.rlike(WHOLE if typ in ("int", "bigint") else DECIMAL), value.try_cast(typ))
 
 
 def typed_record(fields: Column, columns=INCIDENT_COLUMNS) -> list[Column]:
@@ -52,7 +59,7 @@ def typed_record(fields: Column, columns=INCIDENT_COLUMNS) -> list[Column]:
     out = []
     for i, (name, typ) in enumerate(columns):
         v = fields.getItem(i)
-        out.append((v if typ == "string" else v.try_cast(typ)).alias(name))
+        out.append((v if typ == "string" else number_or_null(v, typ)).alias(name))
     return out
 
 
@@ -83,8 +90,8 @@ def parse_lines(lines: DataFrame, columns=INCIDENT_COLUMNS) -> ParsedLines:
     return parse_marked_lines(mark_headers(lines.select("file_name", "line_no", "line")), columns)
 
 
-def parse_marked_lines(marked: DataFrame, columns=INCIDENT_COLUMNS) -> ParsedLines:
-    """As ``parse_lines`` for lines that already carry ``is_header``."""
+def parse_marked_lines(marked: DataFrame, columns=INCIDENT_COLUMNS, keep: tuple[str, ...] = ()) -> ParsedLines:
+    """As ``parse_lines`` for lines that already carry ``is_header``; the records also get the columns ``keep``."""
     n = len(columns)
     body = marked.where(~F.col("is_header") & (F.col("line") != ""))
     well_formed = F.col("line").rlike(LINE_SHAPE)
@@ -92,10 +99,11 @@ def parse_marked_lines(marked: DataFrame, columns=INCIDENT_COLUMNS) -> ParsedLin
         "file_name",
         "line_no",
         "line",
+        *keep,
         F.when(well_formed, csv_fields(F.col("line"))).alias("_fields"),
     )
     ok = F.col("_fields").isNotNull() & (F.size("_fields") == n)
-    records = checked.where(ok).select("file_name", "line_no", *typed_record(F.col("_fields"), columns))
+    records = checked.where(ok).select("file_name", "line_no", *keep, *typed_record(F.col("_fields"), columns))
     quarantine = checked.where(~ok).select(
         "file_name",
         "line_no",

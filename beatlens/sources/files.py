@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from beatlens.sources.csv_files import write_csv
 
 ERROR_IF_EXISTS = "errorifexists"
 
@@ -18,12 +19,12 @@ ERROR_IF_EXISTS = "errorifexists"
 def write_single_csv(df: DataFrame, out_dir: str, mode: str = ERROR_IF_EXISTS) -> None:
     """One CSV part file with a header line. Only for small reports: all rows
     pass through a single writer task."""
-    df.coalesce(1).write.mode(mode).option("header", True).csv(out_dir)
+    write_csv(df, out_dir, single_file=True, mode=mode)
 
 
 def write_csv_parts(df: DataFrame, out_dir: str, mode: str = ERROR_IF_EXISTS) -> None:
     """CSV part files written in parallel, each starting with the header line."""
-    df.write.mode(mode).option("header", True).csv(out_dir)
+    write_csv(df, out_dir, mode=mode)
 
 
 def write_parquet(df: DataFrame, out_dir: str, partition_by: Sequence[str] = (), mode: str = ERROR_IF_EXISTS) -> None:

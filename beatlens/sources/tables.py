@@ -94,8 +94,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -
     Beyond ``max_rows`` the table is returned unchanged and Spark plans a
     shuffled join (with adaptive skew splitting) instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def derived_lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
@@ -110,20 +109,22 @@ def derived_lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> Data
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder, ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), a fresh folder is made
-    and registered as the checkpoint folder of the context.
+    When a local session has none, a fresh folder is made and registered as
+    the checkpoint folder of the context. On a cluster a local folder would be
+    a different one on every machine, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return (configured or current).rstrip("/")
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     root = configured or tempfile.mkdtemp(prefix="beatlens-")
     sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared working folder."""
     return f"{shared_root(spark)}/beatlens/{name}-{uuid.uuid4().hex}"
