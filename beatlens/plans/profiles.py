@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from beatlens.functions.dates import parse_report_date, report_year
 from beatlens.operators.ranking import top_n_per_group
 from beatlens.sources import tables
+from beatlens.sources.files import write_parquet
 
 LATE_REPORT_DAYS = 30
 
@@ -140,6 +141,53 @@ def run_incident_trend_by_area(spark: SparkSession, tables_dir: str) -> DataFram
     return incident_trend_by_area(tables.incidents(spark, tables_dir))
 
 
+def area_crime_mix_shift(incidents: DataFrame, from_year: int = 2010, to_year: int = 2023) -> DataFrame:
+    """How each area's mix of crime codes changed between two report years:
+    area, crm_cd, from_n, to_n, from_share, to_share, share_change. A year
+    without any incident in the area has NULL shares."""
+    rows = incidents.select("area", "crm_cd", report_year("date_rptd").alias("year")).where(F.col("year").isin(from_year, to_year))
+    counts = rows.groupBy("area", "crm_cd").agg(F.count_if(F.col("year") == from_year).alias("from_n"), F.count_if(F.col("year") == to_year).alias("to_n"))
+    # A few hundred codes per area are left here.
+    total = Window.partitionBy("area")
+    shares = {f"{k}_share": F.try_divide(F.col(f"{k}_n").cast("double"), F.sum(f"{k}_n").over(total).cast("double")) for k in ("from", "to")}
+    return counts.withColumns(shares).withColumn("share_change", F.col("to_share") - F.col("from_share"))
+
+
+# Code columns of the incidents and the columns with their texts.
+CODE_TEXTS = {
+    "area": ("area", "area_name"),
+    "crime": ("crm_cd", "crm_cd_desc"),
+    "premises": ("premis_cd", "premis_desc"),
+    "weapon": ("weapon_used_cd", "weapon_desc"),
+    "status": ("status", "status_desc"),
+}
+
+
+def code_lookups(incidents: DataFrame) -> DataFrame:
+    """The usual text of every code, and how many rows have another one:
+    kind, code, label, n, n_other."""
+    pairs = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(code).cast("string").alias("code"), F.col(text).alias("text")) for kind, (code, text) in CODE_TEXTS.items()))
+    counts = incidents.select(F.explode(pairs).alias("p")).select("p.*").where("code is not null").groupBy("kind", "code", "text").agg(F.count("*").alias("n"))
+    best = F.min_by("text", F.when(F.col("text").isNotNull(), F.struct(-F.col("n"), "text")))
+    found = counts.groupBy("kind", "code").agg(best.alias("label"), F.max(F.when(F.col("text").isNotNull(), F.col("n"))).alias("_most"), F.sum(F.when(F.col("text").isNotNull(), F.col("n"))).alias("_named"), F.sum("n").alias("n"))
+    return found.select("kind", "code", "label", "n", F.coalesce(F.col("_named") - F.col("_most"), F.lit(0)).alias("n_other"))
+
+
+def build_code_lookups(incidents: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Write one lookup table per kind under ``out_dir`` and return them read back."""
+    write_parquet(code_lookups(incidents), out_dir, partition_by=("kind",), mode=mode)
+    schema = "code string, label string, n bigint, n_other bigint, kind string"
+    return incidents.sparkSession.read.schema(schema).parquet(out_dir).select("kind", "code", "label", "n", "n_other")
+
+
+def run_area_crime_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return area_crime_mix_shift(tables.incidents(spark, tables_dir))
+
+
+def run_build_code_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_code_lookups(tables.incidents(spark, tables_dir), tables.fresh_dir(spark, "code_lookups"))
+
+
 def run_victim_age_by_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return victim_age_by_descent(tables.incidents(spark, tables_dir))
 

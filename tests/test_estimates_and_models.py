@@ -124,7 +124,7 @@ def test_forecast_beats_flat_history_on_held_out_months(spark, data_root):
     last = counts.agg(F.max("m")).first()[0]
     # Hold out the last complete six months; fit on what came before.
     cut = last - 7
-    fc = models.forecast_from_counts(counts.where(F.col("m") <= cut), cut, horizon=6)
+    fc = models.forecast_from_counts(counts.where(F.col("m") <= cut), cut, history=36, horizon=6)
     actual = {(r.area, r.m): r.n for r in counts.collect()}
     preds = {(r.area, r.year * 12 + r.month - 1): r.forecast for r in fc.collect()}
     hist = {}
