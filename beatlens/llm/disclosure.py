@@ -96,7 +96,9 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     left = F.substring("text", F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
     right = F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
     # Words that the context may have cut are left out.
-    near = F.concat_ws(" ", F.regexp_replace(left, r"^\p{L}+", ""), F.regexp_replace(right, r"\p{L}+$", ""))
+    left = F.when(F.col("s.start") > CONTEXT_CHARS, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
+    right = F.when(F.length("text") > F.col("s.end") + CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}+$", "")).otherwise(right)
+    near = F.concat_ws(" ", left, right)
     contexts = spans.select("doc_id", F.lower("s.value").alias("value"), F.lower(near).alias("near"))
     contexts = _stored(contexts, "contexts")
     terms = contexts.select("doc_id", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(LETTERS), F.lit(0)))).alias("term"))
