@@ -106,17 +106,17 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     pairs = terms.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("n_both")).where(F.col("contexts") >= MIN_CONTEXTS)
     pairs = _stored(pairs, "term-pairs")
 
-    wanted = broadcast_if_bounded(pairs.select("term").distinct())
+    # Words are counted before anything is joined to them: common ones are near many values.
     words = rows.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0)))).alias("term"))
-    places = _stored(words.join(wanted, "term"), "term-places")
-    n_term = places.groupBy("term").agg(F.count_distinct("doc_id").alias("n_term"))
+    n_term = words.groupBy("term").agg(F.count("*").alias("n_term"))
     n_value = contexts.groupBy("value").agg(F.count_distinct("doc_id").alias("n_value"))
     total = rows.agg(F.count("*").alias("n"))
-    known = pairs.join(n_term, "term").join(n_value, "value").join(F.broadcast(total))
+    known = n_term.join(broadcast_if_bounded(pairs), "term").join(n_value, "value").join(F.broadcast(total))
     information = F.log2(F.col("n") / F.col("n_value"))
     gained = information + F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term")))
     revealing = known.where((information > 0) & (gained >= threshold * information)).select("term").distinct()
-    return places.join(broadcast_if_bounded(revealing), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    revealing = broadcast_if_bounded(_stored(revealing, "revealing-terms"))
+    return words.join(revealing, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def with_private_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
