@@ -39,7 +39,7 @@ PERCENT = 85
 # How many of the most frequent shingles are known to the order. It affects speed, never the result.
 FREQUENT_SHINGLES = 1 << 17
 GROUP_SETS = 1000
-TASK_SHINGLES = 1 << 20
+TASK_SHINGLES = 1 << 19
 BROADCAST_ROWS = 500_000
 
 

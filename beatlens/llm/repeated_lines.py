@@ -48,7 +48,7 @@ def units(docs: DataFrame) -> DataFrame:
                 ends[:-1] |= (breaks[found.starts[1:]] > breaks[found.starts[:-1]]) | (text[1:] != text[:-1])
                 first = np.flatnonzero(np.concatenate([[True], ends[:-1]]))
                 last = np.append(first[1:], n) - 1
-                up, down = powers(max(21, n.bit_length()))
+                up, down = powers(max(20, n.bit_length()))
                 digest = mixed(np.add.reduceat(found.hashes * up[:n], first) * down[first])
                 keep = last - first + 1 >= UNIT_WORDS
                 first, last, digest = first[keep], last[keep], digest[keep]

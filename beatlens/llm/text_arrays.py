@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
@@ -112,7 +112,7 @@ def words(texts: Texts, fold_case: bool = False) -> Words:
     starts = np.flatnonzero(before & ~space)
     ends = np.flatnonzero(after & ~space) + 1
     if len(starts):
-        up, down = powers(max(21, int(len(data) - 1).bit_length()))
+        up, down = powers(max(20, int(len(data) - 1).bit_length()))
         sums = np.add.reduceat(_byte_values(fold_case)[data] * up[: len(data)], starts)
         hashes = mixed(sums * down[starts])
     else:

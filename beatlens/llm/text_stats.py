@@ -71,7 +71,7 @@ def line_counts(texts: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def range_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Hash of each byte range, from a random value per byte and its place in the range."""
-    up, down = powers(max(21, int(max(len(data), 1) - 1).bit_length()))
+    up, down = powers(max(20, int(max(len(data), 1) - 1).bit_length()))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * up[: len(data)], dtype=np.uint64)])
     return mixed((total[ends] - total[begins]) * down[begins])
 
