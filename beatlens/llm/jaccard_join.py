@@ -196,13 +196,13 @@ def task_links(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", "shingles").mapInArrow(search, "a bigint, b bigint")
 
 
-def links_between(entries: DataFrame, components: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_between(entries: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different components.
 
     Of the components that share a shingle the largest stays passive: a link
     between two components has an end in another one.
     """
-    labelled = entries.join(components, "node", "left").select("shingle", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    labelled = entries.join(components, "node", "left").select("shingle", "node", "n_shingles", "last", F.coalesce("component", "node").alias("component"))
     per_component = labelled.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = per_component.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("k")).where("k > 1").select("shingle", F.col("top.component").alias("largest"))
     open_ = labelled.join(largest, "shingle")
@@ -210,11 +210,10 @@ def links_between(entries: DataFrame, components: DataFrame, nodes: DataFrame, s
     fits = F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & fits & once)
-    shared = pairs.groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).agg(F.count("*").alias("shared"))
+    ends = [F.struct("a.node", "a.n_shingles", "a.last"), F.struct("b.node", "b.n_shingles", "b.last")]
+    known = pairs.groupBy(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).agg(F.count("*").alias("shared"))
+    known = known.select("shared", *(F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b")) for c, name in (("node", end), ("n_shingles", f"n_{end}"), ("last", f"last_{end}"))))
     # Of the set whose first shingles end earlier, those that both have are all known.
-    one = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("last").alias("last_a"))
-    two = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("last").alias("last_b"))
-    known = shared.join(one, "a").join(two, "b")
     ends_first = F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a")).otherwise(F.col("n_b"))
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / F.lit(100 + percent))
     rest = F.ceil(ends_first * percent / F.lit(100)) - 1
@@ -255,7 +254,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     nodes = stored(nodes.select("node", "one.*", F.element_at("one.firsts", -1).alias("last")), "sets")
 
     # First shingles that two different sets share.
-    entries = nodes.select("node", "n_shingles", F.explode("firsts").alias("shingle"))
+    entries = nodes.select("node", "n_shingles", "last", F.explode("firsts").alias("shingle"))
     entries = entries.withColumn("sharing", F.count("*").over(Window.partitionBy("shingle"))).where("sharing > 1")
     entries = stored(entries, "shared-shingles")
     nodes = nodes.drop("firsts")
@@ -288,7 +287,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     together = dealt("one", 1).union(again).select("node", "shingles", "key", "part").repartition("key", "part").sortWithinPartitions("key", "part")
     near = stored(task_links(together, percent), "links")
     components = stored(connected_components(near, "a", "b"), "components")
-    rest = stored(links_between(entries, components, nodes, sets, percent), "links")
+    rest = stored(links_between(entries, components, sets, percent), "links")
     if not rest.isEmpty():
         components = stored(connected_components(near.union(rest), "a", "b"), "components")
 
