@@ -17,7 +17,9 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     A micro-batch takes ``max_files_per_trigger`` files, by default a few for
     each core of the cluster. The schema is taken from the files once."""
     files = max_files_per_trigger or 4 * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files).parquet(path)
+    # A stream takes a plain path for a folder; a pattern, here of one possible name, may also be a file.
+    name = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files).parquet(name)
 
 
 def epoch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
