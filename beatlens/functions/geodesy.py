@@ -99,7 +99,10 @@ def geodesic_levels(lat1: str, lon1: str, lat2: str, lon2: str, updates: int) ->
     A dict adds named columns; a tuple narrows to the input columns plus the
     named intermediates.
     """
-    q = lambda c: f"`{c}`"
+
+    def q(column: str) -> str:
+        return f"`{column}`"
+
     levels: list[dict[str, str] | tuple[str, ...]] = [
         {
             "L": f"({q(lon2)} - {q(lon1)}) * {_DEG!r}D",

@@ -15,14 +15,14 @@ Two views:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.clock import DAY_PART_NAMES, day_part
 from beatlens.functions.codes import is_firearm, is_located
 from beatlens.functions.dates import report_year
 from beatlens.functions.formatting import mean_metres_half_up, metres_as_km_text
-from beatlens.functions.geodesy import with_geodesic_distance
+from beatlens.functions.geodesy import SPHERE_TO_ELLIPSOID_SLACK, haversine_m, with_geodesic_distance
 from beatlens.operators.nearest import nearest_station
 from beatlens.operators.ranking import sort_small
 from beatlens.sources import tables
@@ -109,15 +109,22 @@ def approx_distance_quantiles_by_division(incidents: DataFrame, stations: DataFr
     return agg.select("division", "n", F.col("_q")[0].alias("p50_m"), F.col("_q")[1].alias("p90_m"))
 
 
+def with_station_lists(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each point with all ``sites``, as ``_list`` arrays of about
+    ``STATIONS_PER_ROW`` of them: one row per point and array."""
+    parts = max(-(-sites.count() // STATIONS_PER_ROW), 1)
+    part = F.pmod(F.xxhash64(*sites.columns), F.lit(parts)).cast("int")
+    lists = sites.groupBy(part.alias("_part")).agg(F.collect_list(F.struct(*sites.columns)).alias("_list"))
+    repeated = points.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return repeated.join(tables.broadcast_if_bounded(lists, 100), "_part").drop("_part")
+
+
 def station_distance_matrix(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Every located firearm row paired with every station (the pairs are the
     requested output): dr_no, lat, lon, prec, distance_m."""
     sites = stations.select("prec", F.col("y").alias("lat"), F.col("x").alias("lon"))
-    parts = -(-sites.count() // STATIONS_PER_ROW)
-    part = F.pmod(F.xxhash64("prec", "lat", "lon"), F.lit(max(parts, 1))).cast("int")
-    lists = sites.groupBy(part.alias("_part")).agg(F.collect_list(F.struct("prec", "lat", "lon")).alias("_list"))
-    points = firearm_points(incidents, dated=False).select("dr_no", "lat", "lon", F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1))).alias("_part"))
-    pairs = points.join(tables.broadcast_if_bounded(lists, 100), "_part").select("dr_no", "lat", "lon", F.explode("_list").alias("_s"))
+    points = firearm_points(incidents, dated=False).select("dr_no", "lat", "lon")
+    pairs = with_station_lists(points, sites).select("dr_no", "lat", "lon", F.explode("_list").alias("_s"))
     flat = pairs.select(
         "dr_no", "lat", "lon", F.col("_s.prec").alias("prec"), F.col("_s.lat").alias("st_lat"), F.col("_s.lon").alias("st_lon")
     )
@@ -176,6 +183,43 @@ def station_catchment_counts(incidents: DataFrame, stations: DataFrame) -> DataF
     )
 
 
+def station_closure_impact(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station: the firearm records nearest to it, their mean distance, and
+    their mean distance to the next station if it closed.
+
+    Columns: fid, prec, division, records, mean_distance_m,
+    mean_distance_without_m. A record is as far from a station as the closest of
+    its rows; ties go to the lower prec, then the lower fid.
+    """
+    sites = stations.select("fid", "prec", F.col("y").alias("lat"), F.col("x").alias("lon"))
+    points = firearm_points(incidents, dated=False).select("dr_no", "lat", "lon").distinct()
+    scored = with_station_lists(points, sites).withColumn(
+        "_list", F.transform("_list", lambda s: s.withField("h", haversine_m(F.col("lat"), F.col("lon"), s["lat"], s["lon"])))
+    )
+    # A record's two nearest stations are among the two nearest of its rows. The slack covers the
+    # difference between sphere and ellipsoid.
+    near = F.array_sort(F.transform("_list", lambda s: s["h"]))
+    second = F.coalesce(F.get(near, F.lit(1)), F.get(near, F.lit(0)))
+    kept = scored.withColumn("_most", second * F.lit(SPHERE_TO_ELLIPSOID_SLACK) + F.lit(2.0))
+    pairs = kept.select("dr_no", "lat", "lon", F.explode(F.filter("_list", lambda s: s["h"] <= F.col("_most"))).alias("_s"))
+    flat = pairs.select("dr_no", "lat", "lon", "_s.fid", "_s.prec", F.col("_s.lat").alias("st_lat"), F.col("_s.lon").alias("st_lon"))
+    distances = with_geodesic_distance(flat, "lat", "lon", "st_lat", "st_lon").where("distance_m is not null")
+
+    by_station = distances.groupBy("dr_no", "prec", "fid").agg(F.min("distance_m").alias("distance_m"))
+    nearest_first = Window.partitionBy("dr_no").orderBy("distance_m", "prec", "fid")
+    nearest = by_station.select(
+        "fid", "distance_m", F.lead("distance_m").over(nearest_first).alias("next_m"), F.row_number().over(nearest_first).alias("place")
+    ).where("place = 1")
+    impact = nearest.groupBy("fid").agg(
+        F.count("*").alias("records"), F.avg("distance_m").alias("mean_distance_m"), F.avg("next_m").alias("mean_distance_without_m")
+    )
+    return (
+        stations.select("fid", "prec", "division")
+        .join(impact, "fid", "left")
+        .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
+    )
+
+
 def station_workload_by_day_part(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Firearm record numbers per nearest station and part of the day, for
     shift planning: prec, division, day_part, records.
@@ -285,6 +329,10 @@ def run_station_catchment_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return station_catchment_counts(*_t(spark, tables_dir))
 
 
+def run_station_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_closure_impact(*_t(spark, tables_dir))
+
+
 def run_station_workload_by_day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_workload_by_day_part(*_t(spark, tables_dir))
 

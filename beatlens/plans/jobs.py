@@ -16,6 +16,7 @@ from beatlens.functions.dates import job_time_millis
 from beatlens.operators.intervals import covered_length
 from beatlens.operators.ranking import top_k
 from beatlens.sources import tables
+from beatlens.sources.job_json import read_job_documents
 
 SLOWEST = 10
 
@@ -37,6 +38,22 @@ def distinct_jobs(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def load_job_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The job records of all applications' JSON documents in ``folder``, times
+    as epoch milliseconds (NULL unless written as the history service does)."""
+    return read_job_documents(spark, folder).select(
+        "app_id",
+        "job_id",
+        "name",
+        "status",
+        job_time_millis("submission_time").alias("submitted_ms"),
+        job_time_millis("completion_time").alias("completed_ms"),
+        "num_tasks",
+        "num_failed_tasks",
+        "stage_ids",
+    )
+
+
 def app_job_seconds(job_runs: DataFrame) -> DataFrame:
     """Per application: finished_jobs and job_seconds (sum of finished
     durations / 1000, 0 when none; overlaps count in full)."""

@@ -7,15 +7,19 @@ line number and text. The typed union is staged as Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.functions.dates import parse_report_date, report_year
 from beatlens.operators.setops import union_by_position
 from beatlens.sources import tables
-from beatlens.sources.csv_text import parse_lines
+from beatlens.sources.csv_files import read_incident_csv
+from beatlens.sources.csv_text import mark_headers, parse_lines, parse_marked_lines
 from beatlens.sources.files import write_parquet
-from beatlens.sources.tables import INCIDENT_NAMES, broadcast_if_bounded
+from beatlens.sources.tables import INCIDENT_COLUMNS, INCIDENT_NAMES, broadcast_if_bounded
 
 # Distinct record numbers of the CSV extract up to which they are shipped to
 # every task to filter the incidents map-side (8 bytes each).
@@ -105,6 +109,54 @@ def feed_records_not_in_incidents(incidents: DataFrame, lines: DataFrame) -> Dat
     return records.exceptAll(candidates.select(*INCIDENT_NAMES))
 
 
+def load_incident_csv_files(spark: SparkSession, extracts: Sequence[str]) -> DataFrame:
+    """The CSV files of all ``extracts`` (a folder or file each) as one typed
+    table. Both dates are read strictly, empty text is NULL, and all other text
+    keeps its characters, line breaks included."""
+    rows = reduce(union_by_position, [read_incident_csv(spark, path, multi_line=True) for path in extracts])
+    text = [name for name, typ in INCIDENT_COLUMNS if typ == "string"]
+    dates = {c: parse_report_date(c) for c in ("date_rptd", "date_occ")}
+    return rows.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in text if c not in dates} | dates)
+
+
+def refresh_incidents(
+    spark: SparkSession, incidents: DataFrame, lines: DataFrame, out_dir: str, quarantine_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Bring ``incidents`` up to date with a later extract of CSV lines.
+
+    The last record of each record number (by file name, then line) replaces all
+    rows with that number, or is added. Malformed lines and records without a
+    number go to ``quarantine_dir``. The refreshed table is written to
+    ``out_dir`` (``mode="overwrite"`` replaces earlier output; it can't be the
+    folder that ``incidents`` is read from) and returned read back.
+    """
+    marked = mark_headers(lines.select("file_name", "line_no", "line", F.col("line").alias("source_line")))
+    parsed = parse_marked_lines(marked, keep=("source_line",))
+    numberless = parsed.records.where("dr_no is null").select(
+        "file_name", "line_no", F.col("source_line").alias("line"), F.lit("no record number").alias("reason")
+    )
+    write_parquet(parsed.quarantine.unionByName(numberless), quarantine_dir, mode=mode)
+
+    last = F.max_by(F.struct(*INCIDENT_NAMES), F.struct("file_name", "line_no")).alias("last")
+    tables.shared_root(spark)
+    latest = parsed.records.where("dr_no is not null").groupBy("dr_no").agg(last).select("last.*").checkpoint()
+    numbers = broadcast_if_bounded(latest.select("dr_no"), RECORD_KEYS_BROADCAST_ROWS)
+    kept = incidents.join(numbers, "dr_no", "left_anti").select(*INCIDENT_NAMES)
+    write_parquet(kept.unionByName(latest), out_dir, mode=mode)
+    return spark.read.parquet(out_dir)
+
+
+def run_refresh_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh_incidents(
+        spark,
+        tables.incidents(spark, tables_dir),
+        tables.incident_lines(spark, tables_dir),
+        tables.fresh_dir(spark, "incidents_refreshed"),
+        tables.fresh_dir(spark, "incident_lines_quarantine"),
+        mode="overwrite",
+    )
+
+
 def run_parse_incident_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = tables.fresh_dir(spark, "incident_lines_quarantine")
     return parse_incident_lines(tables.incident_lines(spark, tables_dir), quarantine, mode="overwrite")

@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,44 +54,47 @@ def held_out(dr_no: str = "dr_no", percent: int = HELD_OUT_PERCENT):
 
 
 def firearm_pipeline() -> Pipeline:
-    stages = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc"))
-    stages.append(
-        OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
+    indexed, encoded = [f"{c}_idx" for c in CATEGORICAL], [f"{c}_vec" for c in CATEGORICAL]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*encoded, "vict_age"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=REGULARIZATION),
+        ]
     )
-    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["vict_age"], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=REGULARIZATION))
-    return Pipeline(stages=stages)
 
 
 def predict_firearm_use(incidents: DataFrame) -> DataFrame:
-    """Train on about 80% of record numbers, score the rest. One row per
-    metric: train_rows, test_rows, test_auc, test_accuracy and
-    test_base_rate (accuracy of always answering the majority class)."""
-    spark = incidents.sparkSession
-    tables.shared_root(spark)
-    data = firearm_features(incidents).checkpoint(eager=True)
+    """Train on about 80% of record numbers and score the rows of the others.
+
+    Columns: dr_no, firearm (what the weapon code says), probability of a
+    firearm, predicted. Without incidents to train on there is no row.
+    """
+    data = firearm_features(incidents)
     train = data.where(~held_out())
-    test = data.where(held_out())
-    model = firearm_pipeline().fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    m = scored.agg(
-        F.count("*").alias("n"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
-        F.avg("label").alias("pos"),
-    ).first()
-    n_train = train.count()
-    pos = m["pos"] or 0.0
-    rows = [
-        ("train_rows", float(n_train)),
-        ("test_rows", float(m["n"])),
-        ("test_auc", float(auc)),
-        ("test_accuracy", float(m["acc"] or 0.0)),
-        ("test_base_rate", float(max(pos, 1 - pos))),
-    ]
-    return spark.createDataFrame(rows, "metric string, value double")
+    if train.isEmpty():
+        return incidents.sparkSession.createDataFrame([], "dr_no bigint, firearm boolean, probability double, predicted boolean")
+    scored = firearm_pipeline().fit(train).transform(data.where(held_out()))
+    return scored.select(
+        "dr_no",
+        (F.col("label") == 1).alias("firearm"),
+        F.get(vector_to_array("probability"), F.lit(1)).alias("probability"),
+        (F.col("prediction") == 1).alias("predicted"),
+    )
+
+
+def prediction_quality(scored: DataFrame) -> DataFrame:
+    """One row on the output of ``predict_firearm_use``: rows, auc, accuracy and
+    base_rate (accuracy of always giving the more frequent answer)."""
+    labelled = scored.select(F.col("firearm").cast("double").alias("label"), "probability", "firearm", "predicted")
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability").evaluate(labelled)
+    return labelled.agg(
+        F.count("*").alias("rows"),
+        F.lit(auc).alias("auc"),
+        F.avg((F.col("firearm") == F.col("predicted")).cast("double")).alias("accuracy"),
+        F.greatest(F.avg("label"), 1 - F.avg("label")).alias("base_rate"),
+    )
 
 
 FORECAST_HORIZON = 6

@@ -34,18 +34,22 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None, multi_line: bool = False
+) -> DataFrame:
     """CSV files with a header, every column as text, names in snake_case;
-    optionally only ``columns`` (snake_case names)."""
-    df = spark.read.options(**CSV_OPTIONS).csv(list(paths) if not isinstance(paths, str) else paths)
+    optionally only ``columns`` (snake_case names). With ``multi_line``, quoted
+    fields may hold line breaks; each file is then read by one task."""
+    options = CSV_OPTIONS | ({"multiLine": "true", "lineSep": "\n"} if multi_line else {})
+    df = spark.read.options(**options).csv(list(paths) if not isinstance(paths, str) else paths)
     renamed = df.select(*[F.col(f"`{c}`").alias(snake_case(c)) for c in df.columns])
     return renamed.select(*columns) if columns else renamed
 
 
-def read_incident_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_incident_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Incident extracts as the typed incident table (28 columns). Several
     extracts are appended by position, like the source files themselves."""
-    text = read_csv_text(spark, paths)
+    text = read_csv_text(spark, paths, multi_line=multi_line)
     cols = list(text.columns)
     if len(cols) != len(INCIDENT_COLUMNS):
         raise ValueError(f"expected {len(INCIDENT_COLUMNS)} columns, found {len(cols)}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JOB_JSON_SCHEMA = (
@@ -32,8 +32,20 @@ def read_job_json(spark: SparkSession, paths: str | Sequence[str], multi_line: b
         .option("multiLine", multi_line)
         .json(list(paths) if not isinstance(paths, str) else paths)
     )
+    return job_columns(raw, F.regexp_extract(F.input_file_name(), APP_ID_PATTERN, 1).alias("app_id"))
+
+
+def read_job_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_job_json`` for documents in one subfolder ``app_id=<id>`` per
+    application, whatever the form of its id."""
+    raw = spark.read.schema(f"{JOB_JSON_SCHEMA}, app_id string").option("multiLine", True).json(folder)
+    return job_columns(raw, F.col("app_id"))
+
+
+def job_columns(raw: DataFrame, app_id: Column) -> DataFrame:
+    """Job objects with the column names of the ``job_runs`` table."""
     return raw.select(
-        F.regexp_extract(F.input_file_name(), APP_ID_PATTERN, 1).alias("app_id"),
+        app_id,
         F.col("jobId").alias("job_id"),
         "name",
         F.col("submissionTime").alias("submission_time"),

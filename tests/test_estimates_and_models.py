@@ -79,9 +79,9 @@ def test_distance_quantiles_against_exact_distances(spark, data_root):
 
 
 def test_firearm_classifier_no_worse_than_majority_on_held_out(spark, data_root):
-    metrics = {r.metric: r.value for r in models.run_predict_firearm_use(spark, f"{data_root}/sf0.01").collect()}
-    assert metrics["test_rows"] > 0 and metrics["train_rows"] > metrics["test_rows"]
-    assert metrics["test_accuracy"] >= metrics["test_base_rate"] - 0.005
+    found = models.prediction_quality(models.run_predict_firearm_use(spark, f"{data_root}/sf0.01")).first()
+    assert found.rows > 0
+    assert found.accuracy >= found.base_rate - 0.005
 
 
 def test_firearm_classifier_learns_a_planted_signal(spark):
@@ -113,9 +113,11 @@ def test_firearm_classifier_learns_a_planted_signal(spark):
         rows,
         "dr_no long, weapon_used_cd int, area long, premis_cd int, crm_cd int, vict_sex string, vict_descent string, time_occ string, vict_age int",
     )
-    metrics = {r.metric: r.value for r in models.predict_firearm_use(df).collect()}
-    assert metrics["test_auc"] > 0.8
-    assert metrics["test_accuracy"] > metrics["test_base_rate"]
+    scored = models.predict_firearm_use(df)
+    assert {r.dr_no for r in scored.collect()} == {r.dr_no for r in df.where(models.held_out()).collect()}
+    found = models.prediction_quality(scored).first()
+    assert found.auc > 0.8
+    assert found.accuracy > found.base_rate
 
 
 def test_forecast_beats_flat_history_on_held_out_months(spark, data_root):
