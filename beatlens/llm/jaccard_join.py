@@ -10,9 +10,14 @@
    lists are merged and counted, long lists only probed for sets that can still
    reach the required overlap. Sets already known to be connected are skipped,
    so a large family of near copies takes about one link per member.
-4. Pairs that share a first shingle but are not yet connected are counted over
-   all shared shingles and, where these allow a link, compared in full. Every
-   link between two components is found, so components are exact.
+4. Pairs that share a first shingle but are not yet connected meet unless their
+   sketches rule out a link. They are counted over all shared shingles and, where
+   these allow a link, compared in full. Every link between two components is
+   found, so components are exact.
+
+A sketch holds, for each of 512 classes of shingles, whether a set has an odd
+number of them. Two sketches never differ in more bits than their sets do in
+shingles, so a large difference proves that two sets don't link.
 
 Sets are told apart by 64-bit hashes of their shingles and compared by 48 bits of these.
 
@@ -41,6 +46,7 @@ FREQUENT_SHINGLES = 1 << 17
 GROUP_SETS = 1000
 TASK_SHINGLES = 1 << 19
 BROADCAST_ROWS = 500_000
+SKETCH_BITS = 512
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -67,6 +73,12 @@ def set_id(own: np.ndarray) -> int:
     return int(value.astype(np.int64)[0])
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` bits as signed 64-bit numbers."""
+    odd = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
+
+
 def packed(own: np.ndarray) -> bytes:
     """Six bytes of each shingle, enough to compare two sets."""
     return own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
@@ -101,13 +113,13 @@ def least_overlap(n: np.ndarray | int, percent: int):
 
 
 def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
-    """Per document its set (``node``, ``n_shingles``) and the first shingles of it in the common order."""
+    """Per document its set (``node``, ``n_shingles``), the first shingles of it in the common order, and its sketch."""
     value, level = frequent
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                nodes, sizes, firsts = [], [], []
+                nodes, sizes, firsts, sketches = [], [], [], []
                 for own in shingle_sets(part, size):
                     n = len(own)
                     key = own >> np.uint64(7)
@@ -118,12 +130,16 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size: int
                     nodes.append(set_id(own) if n else None)
                     sizes.append(n)
                     firsts.append(np.sort(key)[:length].astype(np.int64))
+                    sketches.append(sketch(own))
                 ids = batch.column(0).slice(part.first_row, len(part))
                 bounds = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(firsts)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), lists], ["doc_id", "node", "n_shingles", "firsts"])
+                starts = pa.array(np.arange(len(part) + 1, dtype=np.int32) * (SKETCH_BITS // 64))
+                bits = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(sketches)))
+                columns = [ids, pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), lists, bits]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "firsts", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(first, "doc_id bigint, node bigint, n_shingles bigint, firsts array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(first, "doc_id bigint, node bigint, n_shingles bigint, firsts array<bigint>, sketch array<bigint>")
 
 
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -196,7 +212,7 @@ def task_links(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", "shingles").mapInArrow(search, "a bigint, b bigint")
 
 
-def links_between(entries: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_between(entries: DataFrame, components: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different components.
 
     Of the components that share a shingle the largest stays passive: a link
@@ -205,11 +221,13 @@ def links_between(entries: DataFrame, components: DataFrame, sets: DataFrame, pe
     labelled = entries.join(components, "node", "left").select("shingle", "node", "n_shingles", "last", F.coalesce("component", "node").alias("component"))
     per_component = labelled.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = per_component.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("k")).where("k > 1").select("shingle", F.col("top.component").alias("largest"))
-    open_ = labelled.join(largest, "shingle")
+    open_ = labelled.join(largest, "shingle").join(sketches, "node")
     a, b = open_.where("component != largest").alias("a"), open_.alias("b")
     fits = F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & fits & once)
+    differing = sum((F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    alike = differing * (100 + percent) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent)
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & fits & once & alike)
     ends = [F.struct("a.node", "a.n_shingles", "a.last"), F.struct("b.node", "b.n_shingles", "b.last")]
     known = pairs.groupBy(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).agg(F.count("*").alias("shared"))
     known = known.select("shared", *(F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b")) for c, name in (("node", end), ("n_shingles", f"n_{end}"), ("last", f"last_{end}"))))
@@ -249,7 +267,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     first = stored(prefixes(docs, frequent_shingles(docs, size), size, percent), "first-shingles")
-    one = F.min(F.struct("doc_id", "n_shingles", "firsts")).alias("one")
+    one = F.min(F.struct("doc_id", "n_shingles", "firsts", "sketch")).alias("one")
     nodes = first.where("doc_id is not null and node is not null").groupBy("node").agg(one)
     nodes = stored(nodes.select("node", "one.*", F.element_at("one.firsts", -1).alias("last")), "sets")
 
@@ -257,7 +275,8 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     entries = nodes.select("node", "n_shingles", "last", F.explode("firsts").alias("shingle"))
     entries = entries.withColumn("sharing", F.count("*").over(Window.partitionBy("shingle"))).where("sharing > 1")
     entries = stored(entries, "shared-shingles")
-    nodes = nodes.drop("firsts")
+    sketches = nodes.select("node", "sketch")
+    nodes = nodes.drop("firsts", "sketch")
 
     # Each such set meets others that share its first shared shingle. Groups that take several tasks are
     # dealt a second time, in another way, which connects the tasks.
@@ -287,7 +306,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     together = dealt("one", 1).union(again).select("node", "shingles", "key", "part").repartition("key", "part").sortWithinPartitions("key", "part")
     near = stored(task_links(together, percent), "links")
     components = stored(connected_components(near, "a", "b"), "components")
-    rest = stored(links_between(entries, components, sets, percent), "links")
+    rest = stored(links_between(entries, components, sketches, sets, percent), "links")
     if not rest.isEmpty():
         components = stored(connected_components(near.union(rest), "a", "b"), "components")
 
