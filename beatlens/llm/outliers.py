@@ -116,8 +116,10 @@ def outlying(counts: DataFrame) -> DataFrame:
             .groupBy("pool")
             .agg(F.count("*").alias("n"), F.array(*(F.sum(n) for n in names)).alias("sums"), F.array(*products).alias("products"))
         )
-        folder = fresh_dir(spark, "estimates")
-        _estimates(moments, names, least).write.parquet(folder)
+        # The few sums are stored first: Python then starts in a few tasks, not in each of the shuffle's.
+        sums, folder = fresh_dir(spark, "moments"), fresh_dir(spark, "estimates")
+        moments.write.parquet(sums)
+        _estimates(spark.read.schema(moments.schema).parquet(sums), names, least).write.parquet(folder)
         model = spark.read.parquet(folder)
     # The bulk is narrower than the whole; the median distance shows by how much.
     scale = measured(model).groupBy("pool").agg(F.greatest(F.percentile_approx("distance", F.lit(0.5)) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale"))
