@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -21,7 +21,8 @@ PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 SPACE_RUN = re.compile(r"[ \t-\r] ")
 # White space that only some engines know, and the mark of pieces without a space before them.
 UNUSUAL = re.compile("[\x00\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]")
-REMEMBERED_PIECES = 1_000_000
+# Beyond this many pieces a worker forgets the later half: frequent words are met early, rare ones come last.
+REMEMBERED_PIECES = 300_000
 
 
 def pieces_of(text: str) -> list[str]:
@@ -60,9 +61,6 @@ class Encoder:
         self.folds_case = self.ids_of(["Word"]) == self.ids_of(["word"])
         marks = {m: self.ids_of([m])[0] for m in (",", ".")}
         self.marks = {m: ids[0] for m, ids in marks.items() if len(ids) == 1}
-        self.forget()
-
-    def forget(self) -> None:
         self.known = Known()
         self.ids = np.zeros(1 << 20, np.uint32)
         self.begin = np.zeros(REMEMBERED_PIECES + 1, np.int64)
@@ -120,7 +118,7 @@ class Encoder:
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, ``end_id`` after each; and the bounds of the texts."""
         if len(self.known) > REMEMBERED_PIECES:
-            self.forget()
+            self.known = Known(islice(self.known.items(), REMEMBERED_PIECES // 2))
         pieces: list[str] = []
         counts, whole = [], {}
         for row, text in enumerate(texts):
