@@ -67,14 +67,25 @@ def test_repeated_passages_are_cut_once(spark):
     texts = [f"{words(30)}.\n{passage}\n{words(9)}", f"É {words(12)}\n{passage.upper()}\n{words(5)}.", words(80), f"a short line\n{words(40)}", f"a short line\n{words(40)}", None, ""]
     docs = frame(spark, texts)
     found = repeated_lines.repeated_passages(docs).collect()
-    assert [(r.doc_id, r.kept_doc_id) for r in found] == [(1, 0)]
+    found.sort(key=lambda r: r.doc_id)
+    assert [(r.doc_id, r.kept_doc_id, r.n_words) for r in found] == [(1, 0, 54), (4, 3, 3)]
     assert texts[1][found[0].start : found[0].end] == passage.upper()
     assert texts[0][found[0].kept_start :].startswith(passage)
     left = {r.doc_id: r.text for r in repeated_lines.without_passages(docs, repeated_lines.repeated_passages(docs)).collect()}
-    assert left == {i: t.replace(passage.upper(), "") if t and i == 1 else t for i, t in enumerate(texts)}
+    cut = {1: passage.upper(), 4: "a short line"}
+    assert left == {i: t.replace(cut[i], "") if i in cut else t for i, t in enumerate(texts)}
     assert repeated_lines.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_whole_lines_go_at_any_length_and_clauses_only_in_long_runs(spark):
+    long = ", ".join(f"clause {i} with several words" for i in range(6))
+    texts = ["Share this page\nfirst text, with a clause of its own\nEnd", f"new\nSHARE  this page\nEnd\nother, with a clause of its own\n{long}", f"start, {long}, stop\nnew\nnew", f"begin, {long}, halt"]
+    got = {}
+    for r in repeated_lines.repeated_passages(frame(spark, texts)).collect():
+        got.setdefault(r.doc_id, set()).add((texts[r.doc_id][r.start : r.end], r.n_words, r.kept_doc_id))
+    assert got == {1: {("SHARE  this page\nEnd", 4, 0)}, 2: {(f"{long.rpartition(', ')[0]},", 25, 1), ("new\nnew", 2, 1)}, 3: {(f"{long},", 30, 1)}}
+
+
 def test_benchmark_items_are_found_where_they_are(spark, monkeypatch):
     rng = random.Random(6)
     stems = ["".join(rng.choices("abcdeiost", k=5)) for _ in range(2000)]
