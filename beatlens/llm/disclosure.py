@@ -1,10 +1,16 @@
 """Find personal data, and terms that give it away, with built-in functions only.
 
 Email and IP addresses, card and phone numbers are found by pattern. A term that
-stands near such a value in several different places may reveal it even when the
-value is removed. How strongly is estimated from the corpus: of the information
-in the value (the rarer it is, the more), the share that a reader of the term
-gains. Terms above a threshold are reported as spans too.
+occurs in the same documents as such a value may reveal it even when the value is
+removed. How strongly is estimated from the corpus: of the information in the
+value (the rarer it is, the more), the share that a reader of the term gains.
+Terms above a threshold are reported as spans too.
+
+Rare words meet rare values by chance, so the estimate is bounded: given that a
+document of the value has the term, hardly any word as rare may be expected in as
+many of the value's other documents. Two documents are usually enough. A single
+one has many words of its own and can't show which of them belong to the value.
+Copies of a document, or of the passage around a value, are one document here.
 
 Spans are offsets in characters, with the end exclusive.
 
@@ -31,8 +37,10 @@ NEEDS = {"email": "@", "phone": "+"}
 KINDS = (*PATTERNS, "term")
 LETTERS = r"(?<!\p{L})\p{L}{3,}+"
 CONTEXT_CHARS = 60
-MIN_CONTEXTS = 3
 THRESHOLD = 0.9
+# How many terms may be expected with a value by chance where one is taken to reveal it.
+CHANCE = 0.05
+SKETCH_HASHES = 8
 SPAN = "struct<start: int, rank: int, end: int, value: string>"
 
 
@@ -89,32 +97,72 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, terms``: the terms in each document that reveal a protected value."""
-    rows = docs.where("doc_id is not null").select("doc_id", "text")
-    spans = with_patterns(rows).where(F.size("_base") > 0).select("doc_id", "text", F.explode("_base").alias("s"))
+def _sketch(words: Column) -> Column:
+    """The smallest hashes of all runs of three words; near copies have some in common."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1)))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, 3)))
+    return F.transform(F.sequence(F.lit(1), F.lit(SKETCH_HASHES)), lambda seed: F.array_min(F.transform(runs, lambda r: F.xxhash64(r, seed))))
+
+
+def _values(holders: DataFrame) -> DataFrame:
+    """``doc_id, value, keys``: each value of a document, with hashes of which copies share some."""
+    spans = holders.select("doc_id", "text", "sketch", F.explode("_base").alias("s"))
     left = F.substring("text", F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
     right = F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
     # Words that the context may have cut are left out.
     left = F.when(F.col("s.start") > CONTEXT_CHARS, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
     right = F.when(F.length("text") > F.col("s.end") + CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}+$", "")).otherwise(right)
-    near = F.concat_ws(" ", left, right)
-    contexts = spans.select("doc_id", F.lower("s.value").alias("value"), F.lower(near).alias("near"))
-    contexts = _stored(contexts, "contexts")
-    terms = contexts.select("doc_id", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(LETTERS), F.lit(0)))).alias("term"))
-    # Copies of one passage are a single context.
-    pairs = terms.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("n_both")).where(F.col("contexts") >= MIN_CONTEXTS)
-    pairs = _stored(pairs, "term-pairs")
-
-    # Words are counted before anything is joined to them: common ones are near many values.
+    near = F.xxhash64(F.lower(F.concat_ws(" ", left, right)))
+    values = spans.select("doc_id", F.lower("s.value").alias("value"), F.array_append("sketch", near).alias("keys"))
+    return values.groupBy("doc_id", "value").agg(F.min("keys").alias("keys"))
+
+
+def _by_chance(k: Column, n: Column, share: Column, alike: Column) -> Column:
+    """How many of ``alike`` words in ``n`` documents are expected, by chance, in ``k`` of those that
+    hold ``share`` of the corpus, if one document that has them is given (Chernoff's bound)."""
+    given = F.greatest(F.lit(1.0), alike * n * share)
+    k, n = k - 1, n - 1
+    missed = F.when(n > k, (n - k) * F.log((1 - k / n) / (1 - share))).otherwise(0.0)
+    return F.when((k > 0) & (k > share * n), given * F.exp(-k * F.log(k / n / share) - missed)).otherwise(given)
+
+
+def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id, terms``: the terms in each document that reveal a protected value."""
+    rows = docs.where("doc_id is not null").select("doc_id", "text")
     words = rows.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0)))).alias("term"))
-    n_term = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    n_value = contexts.groupBy("value").agg(F.count_distinct("doc_id").alias("n_value"))
-    total = rows.agg(F.count("*").alias("n"))
-    known = n_term.join(broadcast_if_bounded(pairs), "term").join(n_value, "value").join(F.broadcast(total))
-    information = F.log2(F.col("n") / F.col("n_value"))
-    gained = information + F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term")))
-    revealing = known.where((information > 0) & (gained >= threshold * information)).select("term").distinct()
+    n_term = _stored(words.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
+    alike = n_term.groupBy(F.col("n_term").alias("n")).agg(F.count("*").alias("alike"))
+    total = rows.agg(F.count("*").alias("n_docs")).crossJoin(n_term.agg(F.sum("n_term").alias("n_words")))
+
+    # The letters of a value are no terms beside it.
+    beside = F.regexp_extract_all(F.regexp_replace(F.lower("text"), PATTERNS["email"], " "), F.lit(LETTERS), F.lit(0))
+    holders = with_patterns(rows).where(F.size("_base") > 0).withColumn("words", beside)
+    holders = _stored(holders.select("doc_id", "text", "_base", F.array_distinct("words").alias("terms"), _sketch(F.col("words")).alias("sketch")), "holders")
+    values = _stored(_values(holders), "values")
+
+    # Of documents that share a key only the first is evidence; it stands for the others.
+    keys = values.select("doc_id", "value", F.posexplode("keys").alias("which", "key"))
+    first = keys.groupBy("value", "which", "key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    apart = first.groupBy("value", "doc_id").agg(F.count("*").alias("firsts"), (F.sum("n") / (SKETCH_HASHES + 1)).alias("stands_for"))
+    apart = apart.where(F.col("firsts") == SKETCH_HASHES + 1).drop("firsts")
+    sizes = holders.select("doc_id", F.size("terms").alias("size")).dropDuplicates(["doc_id"])
+    held = apart.join(sizes, "doc_id").groupBy("value").agg(F.sum("size").alias("size"))
+    n_value = values.groupBy("value").agg(F.count("*").alias("n_value")).join(held, "value").crossJoin(F.broadcast(total))
+    # A term in more documents than this can't reveal the value.
+    most = F.col("n_value") * F.pow(F.col("n_docs") / F.col("n_value"), F.lit(1 - threshold)) + 1e-6
+    apart = _stored(apart.join(n_value.where("n_docs > n_value").withColumn("most", most), "value"), "evidence")
+
+    rarest = apart.groupBy("doc_id").agg(F.max("most").alias("limit"))
+    terms = holders.join(rarest, "doc_id").select("doc_id", "limit", F.explode("terms").alias("term")).distinct()
+    terms = terms.join(n_term, "term").where(F.col("n_term") <= F.col("limit")).drop("limit")
+    met = terms.join(apart, "doc_id").where(F.col("n_term") <= F.col("most"))
+    pairs = met.groupBy("value", "term", "n_term", "n_value", "size", "n_docs", "n_words").agg(F.count("*").alias("k"), F.sum("stands_for").alias("n_both"))
+    pairs = pairs.withColumn("n_both", F.least("n_both", "n_term")).withColumn("n", F.col("k") + F.round(F.col("n_term") - F.col("n_both")).cast("bigint"))
+    known = pairs.join(F.broadcast(alike), "n", "left")
+    information = F.log2(F.col("n_docs") / F.col("n_value"))
+    gained = information + F.log2(F.col("n_both") / F.col("n_term"))
+    chance = _by_chance(F.col("k"), F.col("n"), F.least(F.col("size") / F.col("n_words"), F.lit(0.999)), F.coalesce("alike", F.lit(1)))
+    revealing = known.where((gained >= threshold * information) & (chance <= CHANCE)).select("term").distinct()
     revealing = broadcast_if_bounded(_stored(revealing, "revealing-terms"))
     return words.join(revealing, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 

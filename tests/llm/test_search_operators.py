@@ -122,6 +122,21 @@ def test_private_data_and_terms_that_reveal_it(spark):
     assert disclosure.private_spans(docs.limit(0)).count() == 0
 
 
+def test_terms_anywhere_in_a_document_reveal_rare_values(spark):
+    # Names and addresses made up for the test.
+    rng = random.Random(8)
+    stems = ["".join(rng.choices("abcdeiost", k=6)) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choices(stems, k=n))
+    twice = [f"Quillonia {prose(40)} write to qb@mail.example.com {prose(30)}" for _ in range(2)]
+    once = f"{prose(40)} 10.1.2.3 {prose(40)} neighbourly"
+    copied = f"{prose(40)} copycat {prose(20)} 10.9.8.7 {prose(40)}"
+    alone = [f"{prose(30)} write {prose(30)} lonely{''.join(rng.choices('abcdeiost', k=9))}" for _ in range(300)]
+    texts = [*twice, once, copied, f"{copied} {prose(2)}", *alone]
+    got = {r.doc_id: r.spans for r in disclosure.private_spans(frame(spark, texts)).collect()}
+    assert all(got[i].startswith("term:0:9,email:") and got[i].count("term") == 1 for i in (0, 1))
+    assert not any("term" in got[i] for i in range(2, len(texts)))
+
+
 def test_licence_notices(spark):
     noise = " ".join(f"w{i}" for i in range(300))
     texts = [f"{noise}\nReleased under the MIT License.\n{noise}", "licensed under cc by-nc 4.0", f"{noise} license", None, "", "Licensed under the Apache license, version 2.0 Released under the MIT License"]
