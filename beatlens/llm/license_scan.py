@@ -58,6 +58,12 @@ def needed_words(words: list[str], contained: float = CONTAINED) -> set[str]:
     return chosen
 
 
+def window_words(n: int) -> int:
+    """Width of the windows for a notice of ``n`` words. One with a single shingle needs the
+    narrowest: in a wide window its shingle may be the smallest in no band."""
+    return 2 * n if n == SHINGLE_WORDS else 2 << (n - 1).bit_length()
+
+
 def _shingles(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)
     return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, SHINGLE_WORDS), " "))))
@@ -74,13 +80,13 @@ def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     the best share of its shingles in one window, and where the first such window begins."""
     spark = docs.sparkSession
     split = [(n, name, text, plain_words(text)) for n, (name, text) in enumerate(notices)]
-    split = [(n, name, text, words, 2 << (len(words) - 1).bit_length()) for n, name, text, words in split if len(words) >= SHINGLE_WORDS]
+    split = [(n, name, text, words, window_words(len(words))) for n, name, text, words in split if len(words) >= SHINGLE_WORDS]
     templates = spark.createDataFrame(split, "notice_no int, license string, notice string, words array<string>, width int")
     templates = templates.select("notice_no", "license", "notice", "width", _shingles(F.col("words")).alias("wanted"))
     keys = templates.select("notice_no", "license", "notice", "width", "wanted", F.explode(_bands(F.col("wanted"))).alias("b"))
 
     some = "|".join(sorted({w for _, _, _, words, _ in split for w in needed_words(words)}))
-    likely = docs.select("doc_id", F.col("text").cast("string")).where(F.col("text").rlike(rf"(?iU)\b(?:{some})\b"))
+    likely = docs.select("doc_id", F.col("text").cast("string")).where(F.col("text").rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{some})(?![\p{{L}}\p{{N}}])"))
     words = likely.select("doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)).alias("words"))
     widths = F.array(*(F.lit(w) for w in sorted({s[4] for s in split})))
     # A window begins every half width and is complete or reaches the end.

@@ -146,6 +146,14 @@ def test_licence_notices(spark):
     assert license_scan.license_matches(docs.limit(0)).count() == 0
 
 
+def test_short_licence_notices_are_never_missed(spark):
+    rng = random.Random(3)
+    noise = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    texts = [f"{noise(8 + i % 8)} _Released under the MIT License_ {noise(16)}" for i in range(3000)] + ["_Licensed under CC BY-NC 4.0_"]
+    got = license_scan.license_matches(frame(spark, texts)).select("doc_id").distinct().count()
+    assert got == len(texts)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
     rows = [
