@@ -18,6 +18,8 @@ nothing. Repeated rows are reported each. An empty table gives no rows.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from beatlens.sources.tables import read_table
 SHINGLE_WORDS = 5
 BANDS = 64
 CONTAINED = 0.8
+PIECE_WORDS = 32
 
 # Names of licences and the notices by which works declare them.
 NOTICES = (
@@ -39,13 +42,41 @@ NOTICES = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "either version 2 of the License, or (at your option) any later version"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL", "under the terms of the GNU Library General Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Released under the ISC License"),
+    ("BSD", "Released under the BSD License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
 )
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
 
 def plain_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
+@lru_cache(maxsize=1)
+def all_notices() -> tuple[tuple[str, str], ...]:
+    """``NOTICES``, those of the Creative Commons licences, and whole licence texts in pieces."""
+    found = list(NOTICES)
+    for code, name in CREATIVE_COMMONS.items():
+        for version, scope in (("4.0", "International"), ("3.0", "Unported")):
+            found.append((f"CC-{code}-{version}", f"Licensed under CC {code} {version}"))
+            found.append((f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License"))
+    for file in sorted(files("beatlens.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        words = plain_words(file.read_text(encoding="utf-8"))
+        starts = [*range(0, len(words) - PIECE_WORDS, PIECE_WORDS), max(0, len(words) - PIECE_WORDS)]
+        found += [(file.name.removesuffix(".txt"), " ".join(words[i : i + PIECE_WORDS])) for i in starts]
+    return tuple(dict.fromkeys(found))
+
+
 def needed_words(words: list[str], contained: float = CONTAINED) -> set[str]:
     """Words of a notice of which every match has at least one."""
     total = len(words) - SHINGLE_WORDS + 1
@@ -75,19 +106,19 @@ def _bands(shingles: Column) -> Column:
     return F.transform(seeds, lambda b: F.struct(b.alias("band"), F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, b))).alias("key")))
 
 
-def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
     """``doc_id, license, notice, contained, start_word`` for each notice in each document:
     the best share of its shingles in one window, and where the first such window begins."""
     spark = docs.sparkSession
-    split = [(n, name, text, plain_words(text)) for n, (name, text) in enumerate(notices)]
+    split = [(n, name, text, plain_words(text)) for n, (name, text) in enumerate(all_notices() if notices is None else notices)]
     split = [(n, name, text, words, window_words(len(words))) for n, name, text, words in split if len(words) >= SHINGLE_WORDS]
     templates = spark.createDataFrame(split, "notice_no int, license string, notice string, words array<string>, width int")
     templates = templates.select("notice_no", "license", "notice", "width", _shingles(F.col("words")).alias("wanted"))
-    keys = templates.select("notice_no", "license", "notice", "width", "wanted", F.explode(_bands(F.col("wanted"))).alias("b"))
+    keys = templates.select("notice_no", "width", F.explode(_bands(F.col("wanted"))).alias("b"))
 
-    some = "|".join(sorted({w for _, _, _, words, _ in split for w in needed_words(words)}))
-    likely = docs.select("doc_id", F.col("text").cast("string")).where(F.col("text").rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{some})(?![\p{{L}}\p{{N}}])"))
-    words = likely.select("doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)).alias("words"))
+    needed = F.split(F.lit(" ".join(sorted({w for _, _, _, words, _ in split for w in needed_words(words)}))), " ")
+    words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)).alias("words"))
+    words = words.where(F.arrays_overlap("words", needed))
     widths = F.array(*(F.lit(w) for w in sorted({s[4] for s in split})))
     # A window begins every half width and is complete or reaches the end.
     at = words.select("doc_id", "row", "words", F.explode(widths).alias("width"))
@@ -96,7 +127,7 @@ def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     windows = windows.select("doc_id", "row", "width", "start_word", _shingles(F.col("own")).alias("has"))
     banded = windows.select("doc_id", "row", "width", "start_word", "has", F.explode(_bands(F.col("has"))).alias("b"))
 
-    met = banded.join(F.broadcast(keys), ["width", "b"])
+    met = banded.join(F.broadcast(keys), ["width", "b"]).join(F.broadcast(templates.drop("width")), "notice_no")
     share = F.size(F.array_intersect("wanted", "has")) / F.size("wanted")
     checked = met.select("doc_id", "row", "notice_no", "license", "notice", "start_word", share.alias("contained")).where(F.col("contained") >= CONTAINED)
     best = F.max(F.struct("contained", (-F.col("start_word")).alias("start"))).alias("best")

@@ -146,6 +146,17 @@ def test_licence_notices(spark):
     assert license_scan.license_matches(docs.limit(0)).count() == 0
 
 
+def test_licence_texts_and_headers_of_many_kinds(spark):
+    texts = [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "10. Each time you redistribute the Program (or any work based on the Program), the recipient automatically receives a license from the original licensor to copy, distribute or modify the Program subject to these terms and conditions. You may not impose any further restrictions on the recipients' exercise of the rights granted herein. You are not responsible for enforcing compliance by third parties to this License.",
+    ]
+    got = {(r.doc_id, r.license) for r in license_scan.license_matches(frame(spark, texts)).collect()}
+    assert {(0, "CC-BY-SA-4.0"), (1, "ISC"), (2, "MPL-2.0"), (3, "GPL-2.0")} <= got
+
+
 def test_short_licence_notices_are_never_missed(spark):
     rng = random.Random(3)
     noise = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
