@@ -25,13 +25,13 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-@lru_cache(maxsize=2)
-def _byte_values(fold_case: bool) -> np.ndarray:
-    """A random value per byte, 0 for white space; with ``fold_case`` A-Z share those of a-z."""
+@lru_cache(maxsize=4)
+def _byte_values(fold_case: bool, breaks: bytes) -> np.ndarray:
+    """A random value per byte, 0 for those that ``breaks`` marks; with ``fold_case`` A-Z share those of a-z."""
     values = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
     if fold_case:
         values[65:91] = values[97:123]
-    values[IS_SPACE] = 0
+    values[np.frombuffer(breaks, bool)] = 0
     return values
 
 
@@ -97,12 +97,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         row = end
 
 
-def words(texts: Texts, fold_case: bool = False) -> Words:
+def words(texts: Texts, fold_case: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """The words of each text. ``breaks`` marks the bytes that end a word."""
     data, bounds = texts.data, texts.offsets
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, none.astype(_U), np.zeros(len(bounds), np.int64))
-    space = IS_SPACE[data]
+    space = breaks[data]
     before = np.empty_like(space)
     before[0], before[1:] = True, space[:-1]
     before[bounds[:-1][bounds[:-1] < len(data)]] = True
@@ -113,7 +114,7 @@ def words(texts: Texts, fold_case: bool = False) -> Words:
     ends = np.flatnonzero(after & ~space) + 1
     if len(starts):
         up, down = powers(max(20, int(len(data) - 1).bit_length()))
-        sums = np.add.reduceat(_byte_values(fold_case)[data] * up[: len(data)], starts)
+        sums = np.add.reduceat(_byte_values(fold_case, breaks.tobytes())[data] * up[: len(data)], starts)
         hashes = mixed(sums * down[starts])
     else:
         hashes = np.zeros(0, _U)
