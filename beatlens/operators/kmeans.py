@@ -26,7 +26,7 @@ MAX_CENTRES = 10_000
 def _centres_array(centres: Sequence[tuple[float, float]]) -> Column:
     # One SQL expression for the whole literal, parsed once per round.
     items = ", ".join(f"named_struct('a', CAST({float(a)!r} AS DOUBLE), 'b', CAST({float(b)!r} AS DOUBLE))" for a, b in centres)
-    return F.expr(f"array({items})")
+    return F.expr(f"CAST(array({items}) AS array<struct<a: double, b: double>>)")
 
 
 def nearest_centre(a: Column, b: Column, centres: Sequence[tuple[float, float]]) -> Column:
@@ -94,9 +94,12 @@ def weighted_kmeans(
 
     Returns the final centres, the weight assigned to each in the last round
     and the number of rounds performed. A centre without points stays put.
+    Without centres there is nothing to do.
     """
     if len(start) > MAX_CENTRES:
         raise ValueError(f"more than {MAX_CENTRES} centres; use weighted_kmeans_distributed")
+    if not start:
+        return [], [], 0
     shared_root(points.sparkSession)
     # Checkpointed (survives lost executors) and kept in memory for the rounds.
     pts = points.select(F.col(a).alias("_a"), F.col(b).alias("_b"), F.col(weight).alias("_w")).checkpoint(eager=True).persist()

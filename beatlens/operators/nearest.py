@@ -69,10 +69,10 @@ class StationSet:
     def __len__(self) -> int:
         return len(self.rows)
 
-    def _sql_array(self, items: list[str]) -> Column:
+    def _sql_array(self, items: list[str], element: str) -> Column:
         # One SQL expression for the whole literal: parsed once, however
-        # many stations there are.
-        return F.expr(f"array({', '.join(items)})")
+        # many stations there are. The type also holds without stations.
+        return F.expr(f"CAST(array({', '.join(items)}) AS array<{element}>)")
 
     def array(self) -> Column:
         """Literal array of struct(idx, prec, lat, lon)."""
@@ -81,17 +81,18 @@ class StationSet:
                 f"named_struct('idx', {i}, 'prec', CAST({int(r['prec'])} AS BIGINT), "
                 f"'lat', CAST({float(r['lat'])!r} AS DOUBLE), 'lon', CAST({float(r['lon'])!r} AS DOUBLE))"
                 for i, r in enumerate(self.rows)
-            ]
+            ],
+            "struct<idx: int, prec: bigint, lat: double, lon: double>",
         )
 
     def prec_at(self, idx: Column) -> Column:
         return F.element_at(self.precs(), idx + 1)
 
     def division_at(self, idx: Column) -> Column:
-        return F.element_at(self._sql_array([_sql_text(r["division"]) for r in self.rows]), idx + 1)
+        return F.element_at(self._sql_array([_sql_text(r["division"]) for r in self.rows], "string"), idx + 1)
 
     def precs(self) -> Column:
-        return self._sql_array([f"CAST({int(r['prec'])} AS BIGINT)" for r in self.rows])
+        return self._sql_array([f"CAST({int(r['prec'])} AS BIGINT)" for r in self.rows], "bigint")
 
 
 def _sql_text(v: str | None) -> str:

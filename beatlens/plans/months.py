@@ -38,22 +38,20 @@ def busiest_months(incidents: DataFrame, top: int = TOP_MONTHS) -> DataFrame:
 
 # The same report stated in Spark SQL over a view of the raw incidents.
 BUSIEST_MONTHS_SPARK_SQL = f"""
-SELECT year, month, crime_total, row_number
-FROM (
-  SELECT year, month, crime_total,
-         ROW_NUMBER() OVER (PARTITION BY year ORDER BY crime_total DESC, month ASC) AS row_number
-  FROM (
-    SELECT year(d) AS year, month(d) AS month, count(*) AS crime_total
-    FROM (
-      SELECT CASE WHEN date_rptd RLIKE '{REPORT_DATE_SHAPE}'
-                  THEN try_to_date(substr(date_rptd, 1, 10), 'MM/dd/yyyy') END AS d
-      FROM __VIEW__
-    ) dated
-    WHERE d IS NOT NULL
-    GROUP BY year(d), month(d)
-  ) monthly
-) ranked
-WHERE row_number <= __TOP__
+WITH dated AS (
+  SELECT try_to_date(substr(date_rptd, 1, 10), 'MM/dd/yyyy') AS day
+  FROM __VIEW__
+  WHERE date_rptd RLIKE r'{REPORT_DATE_SHAPE}'
+),
+monthly AS (
+  SELECT year(day) AS year, month(day) AS month, count(*) AS crime_total
+  FROM dated
+  WHERE day IS NOT NULL
+  GROUP BY ALL
+)
+SELECT year, month, crime_total, row_number() OVER (PARTITION BY year ORDER BY crime_total DESC, month) AS row_number
+FROM monthly
+QUALIFY row_number <= __TOP__
 """
 
 

@@ -53,7 +53,9 @@ def column_null_profile(incidents: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_v").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("nulls"),
         F.count("_v").alias("distinct_values"),
     )
-    return per_col.select(_name_of(cols, F.col("_i")).alias("column_name"), "rows", "nulls", "distinct_values")
+    zero = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    all_cols = incidents.sparkSession.range(len(cols)).select(F.col("id").cast("int").alias("_i"))
+    return all_cols.join(per_col, "_i", "left").select(_name_of(cols, F.col("_i")).alias("column_name"), zero("rows"), zero("nulls"), zero("distinct_values"))
 
 
 def _versions(incidents: DataFrame) -> DataFrame:
