@@ -10,9 +10,9 @@
    lists are merged and counted, long lists only probed for sets that can still
    reach the required overlap. Sets already known to be connected are skipped,
    so a large family of near copies takes about one link per member.
-4. Pairs that share a first shingle but are not yet connected meet unless their
-   sketches rule out a link. They are counted over all shared shingles and, where
-   these allow a link, compared in full. Every link between two components is
+4. Sets that share a first shingle but are not yet connected are compared by their
+   sketches, in groups of bounded size. Pairs that may link are counted over all
+   shared shingles and, where these allow a link, compared in full. Every link between two components is
    found, so components are exact.
 
 A sketch holds, for each of 512 classes of shingles, whether a set has an odd
@@ -212,6 +212,54 @@ def task_links(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", "shingles").mapInArrow(search, "a bigint, b bigint")
 
 
+def alike_pairs(open_: DataFrame, percent: int) -> DataFrame:
+    """Pairs of rows with one ``meeting`` and shingle, of different components, whose sizes and sketches allow a link.
+
+    Rows come sorted by ``meeting``; whole groups are compared, many at a time: each row with the next, then with the one after it, and so on.
+    """
+    ends = ("node", "n_shingles", "last")
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        column = {c: rows[c].to_numpy() for c in rows.column_names if c != "sketch"}
+        bits = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+        found = [np.zeros((2, 0), np.int64)]
+        active, step = np.arange(len(rows)), 0
+        while len(active):
+            step += 1
+            active = active[active + step < len(rows)]
+            active = active[column["meeting"][active] == column["meeting"][active + step]]
+            a, b = active, active + step
+            n, m = column["n_shingles"][a], column["n_shingles"][b]
+            # In a group of two blocks, rows of one block don't meet.
+            meet = (column["same_block"][a] & column["same_block"][b]) | (column["block"][a] != column["block"][b])
+            meet &= (column["shingle"][a] == column["shingle"][b]) & (column["component"][a] != column["component"][b]) & ~(column["passive"][a] & column["passive"][b])
+            meet &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+            a, b = a[meet], b[meet]
+            differing = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            alike = differing * (100 + percent) <= (n[meet] + m[meet]) * (100 - percent)
+            found.append(np.stack([a[alike], b[alike]]))
+        a, b = np.concatenate(found, axis=1)
+        swap = column["node"][a] > column["node"][b]
+        a, b = np.where(swap, b, a), np.where(swap, a, b)
+        return pa.RecordBatch.from_arrays([pa.array(column[c][side]) for side in (a, b) for c in ends], names)
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            keys = table["meeting"].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if cut:
+                yield compare(table.slice(0, cut))
+            held = table.slice(cut)
+        if held is not None and len(held):
+            yield compare(held)
+
+    names = ["a", "n_a", "last_a", "b", "n_b", "last_b"]
+    return open_.mapInArrow(whole_groups, ", ".join(f"{c} bigint" for c in names))
+
+
 def links_between(entries: DataFrame, components: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different components.
 
@@ -220,17 +268,17 @@ def links_between(entries: DataFrame, components: DataFrame, sketches: DataFrame
     """
     labelled = entries.join(components, "node", "left").select("shingle", "node", "n_shingles", "last", F.coalesce("component", "node").alias("component"))
     per_component = labelled.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    largest = per_component.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("k")).where("k > 1").select("shingle", F.col("top.component").alias("largest"))
-    open_ = labelled.join(largest, "shingle").join(sketches, "node")
-    a, b = open_.where("component != largest").alias("a"), open_.alias("b")
-    fits = F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent
-    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
-    differing = sum((F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    alike = differing * (100 + percent) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent)
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & fits & once & alike)
-    ends = [F.struct("a.node", "a.n_shingles", "a.last"), F.struct("b.node", "b.n_shingles", "b.last")]
-    known = pairs.groupBy(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).agg(F.count("*").alias("shared"))
-    known = known.select("shared", *(F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b")) for c, name in (("node", end), ("n_shingles", f"n_{end}"), ("last", f"last_{end}"))))
+    largest = per_component.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("k"), F.sum("n").alias("n")).where("k > 1")
+    largest = largest.select("shingle", F.col("top.component").alias("largest"), F.ceil(F.col("n") / GROUP_SETS).alias("blocks"))
+    # Sets that share a frequent shingle are dealt into blocks, and each pair of blocks meets in a group of its own.
+    open_ = labelled.join(largest, "shingle").join(sketches, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
+    open_ = open_.select("*", other).select(
+        F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "shingle", (F.col("block") == F.col("other")).alias("same_block"),
+        "block", "node", "n_shingles", "last", "component", (F.col("component") == F.col("largest")).alias("passive"), "sketch",
+    )
+    pairs = alike_pairs(open_.repartition("meeting").sortWithinPartitions("meeting"), percent)
+    known = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
     # Of the set whose first shingles end earlier, those that both have are all known.
     ends_first = F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a")).otherwise(F.col("n_b"))
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / F.lit(100 + percent))
