@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatlens.sources.tables import fresh_dir
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -36,6 +38,20 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def numbered(df: DataFrame, *order: Column, number_col: str = "number") -> DataFrame:
+    """All rows numbered from 1 under ``order``, without sorting them in one task.
+
+    The rows are written to the shared folder in ranges of the order; each range is numbered from the count of those before it.
+    """
+    folder = fresh_dir(df.sparkSession, "ranges")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    ranges = df.sparkSession.read.parquet(folder)
+    before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+    starts = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", before.alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(starts), "_range").withColumn(number_col, F.col("_start") + within).drop("_range", "_start")
+
+
 def sort_small(df: DataFrame, *order: Column | str) -> DataFrame:
     """Order a small, bounded result (one row per year, division or code) in
     one partition. A global sort would first sample the data to choose range

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.functions.dates import job_time_millis
-from beatlens.operators.intervals import covered_length
+from beatlens.operators.intervals import covered_length, overlap_levels
 from beatlens.operators.ranking import top_k
 from beatlens.sources import tables
 from beatlens.sources.job_json import read_job_documents
@@ -124,6 +124,21 @@ def job_wall_clock_seconds(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def peak_parallel_jobs(job_runs: DataFrame) -> DataFrame:
+    """Per application: peak_jobs, the most finished jobs that ran at once; peak_start_ms, when that was first reached;
+    and peak_seconds, the time with that many. A job runs up to, but not including, the moment it completes."""
+    times = job_runs.select("app_id", "job_id", job_time_millis("submission_time").alias("begin"), job_time_millis("completion_time").alias("end"))
+    jobs = times.groupBy("app_id", "job_id").agg(F.min("begin").alias("begin"), F.min("end").alias("end"))
+    levels = overlap_levels(jobs, "app_id", "begin", "end").where("level > 0")
+    peaks = levels.groupBy("app_id").agg(F.max(F.struct("level", "first", "total")).alias("peak"))
+    return times.select("app_id").distinct().join(peaks, "app_id", "left").select(
+        "app_id",
+        F.coalesce("peak.level", F.lit(0)).cast("bigint").alias("peak_jobs"),
+        F.col("peak.first").alias("peak_start_ms"),
+        (F.coalesce("peak.total", F.lit(0)) / 1000.0).alias("peak_seconds"),
+    )
+
+
 def job_failure_rate_by_app_name(app_runs: DataFrame, job_runs: DataFrame) -> DataFrame:
     """Per app_name having jobs: jobs, failed, open (RUNNING or UNKNOWN),
     failed_tasks and failed_share."""
@@ -178,5 +193,9 @@ def run_job_wall_clock_seconds(spark: SparkSession, tables_dir: str) -> DataFram
     return job_wall_clock_seconds(tables.job_runs(spark, tables_dir))
 
 
+def run_peak_parallel_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_parallel_jobs(tables.job_runs(spark, tables_dir))
+
+
 def run_job_failure_rate_by_app_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_failure_rate_by_app_name(tables.app_runs(spark, tables_dir), tables.job_runs(spark, tables_dir))

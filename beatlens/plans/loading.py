@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlens.functions.codes import is_located
 from beatlens.functions.dates import parse_report_date, report_year
+from beatlens.operators.linkage import link_records
 from beatlens.operators.setops import union_by_position
 from beatlens.sources import tables
 from beatlens.sources.csv_files import read_incident_csv
@@ -67,6 +69,25 @@ def typed_incidents(incidents: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+# What tells incidents apart when a record number is missing, and the fields that candidates share.
+LINK_FIELDS = ("date_rptd", "date_occ", "time_occ", "rpt_dist_no", "crm_cd", "mocodes", "vict_age", "vict_sex", "vict_descent", "premis_cd", "weapon_used_cd", "status", "location", "place")
+LINK_BLOCKS = (("date_occ", "rpt_dist_no"), ("date_rptd", "place"))
+
+
+def link_unnumbered_records(records: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Find the incident that each record without a record number belongs to, though fields are missing or differ.
+
+    ``records`` has file_name, line_no and the incident columns without dr_no. Columns: file_name, line_no, dr_no (NULL when
+    the record seems to be in no incident) and match_probability.
+    """
+
+    def comparable(df: DataFrame, *keys: str) -> DataFrame:
+        known = {"place": F.when(is_located("lat", "lon"), F.concat_ws(" ", "lat", "lon")), "vict_age": F.when(F.col("vict_age") > 0, F.col("vict_age"))}
+        return df.select(*keys, *(known.get(c, F.col(c)).alias(c) for c in LINK_FIELDS if c in known or c in df.columns))
+
+    return link_records(comparable(records, "file_name", "line_no"), comparable(incidents, "dr_no"), ("file_name", "line_no"), "dr_no", LINK_FIELDS, LINK_BLOCKS)
+
+
 def load_incidents(
     spark: SparkSession,
     incidents: DataFrame,

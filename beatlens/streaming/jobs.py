@@ -38,6 +38,10 @@ def run_stream_assigned_distance_by_year(spark: SparkSession, tables_dir: str) -
     )
 
 
+def run_stream_crime_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.stream_crime_bursts(spark, _incidents(spark, tables_dir), *_dirs(spark, "stream_bursts"))
+
+
 def run_stream_geocode_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stream_geocode_incidents(
         spark, _incidents(spark, tables_dir), tables.geocodes(spark, tables_dir), *_dirs(spark, "stream_geocode")

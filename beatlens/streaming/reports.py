@@ -11,10 +11,10 @@ resolves the log on read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatlens.functions.clock import day_part
+from beatlens.functions.clock import day_part, valid_clock
 from beatlens.functions.dates import parse_report_date
 from beatlens.functions.formatting import mean_metres_half_up, metres_as_km_text
 from beatlens.operators.nearest import StationSet, key_distance, key_station, key_year, ordering_key, station_candidates
@@ -105,6 +105,52 @@ def stream_assigned_distance_by_year(
     return sort_small(summary, "year")
 
 
+# An area's six hours are a burst when they hold this many records, and more than usual by three standard deviations.
+BURST_LEAST = 3
+BURST_SPREAD = 3
+USUAL_DAYS = 28
+
+
+def crime_bursts(counts: DataFrame) -> DataFrame:
+    """Bursts among counts per ``area, day, from_hour, n``: also ``usual``, the mean of the same hours on the 28 days before.
+
+    The first 28 days have too few days before them and hold no bursts.
+    """
+    number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    before = Window.partitionBy("area", "from_hour").orderBy("number").rangeBetween(-USUAL_DAYS, -1)
+    usual = F.coalesce(F.sum("n").over(before), F.lit(0)) / USUAL_DAYS
+    known = counts.withColumn("number", number).withColumn("usual", usual)
+    begin = counts.agg(F.min(number).alias("begin"))
+    late = known.join(F.broadcast(begin), F.col("number") >= F.col("begin") + USUAL_DAYS)
+    burst = (F.col("n") >= BURST_LEAST) & (F.col("n") > F.col("usual") + BURST_SPREAD * F.sqrt("usual"))
+    return late.where(burst).select("area", "day", "from_hour", "n", "usual")
+
+
+def stream_crime_bursts(
+    spark: SparkSession,
+    incidents: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Areas with unusually many incidents within six hours: area, day, from_hour, n, usual.
+
+    The stream keeps which record numbers each area and six hours have had, so that repeated and re-published rows count
+    once however late they come, and writes each of them when it is first seen. Bursts are judged from all of them when
+    read: a late row can therefore make a burst, or end one on a later day.
+    """
+    hour = F.floor(F.substring("time_occ", 1, 2).try_cast("int") / 6) * 6
+    timed = incidents.where(valid_clock("time_occ")).select("area", parse_report_date("date_occ").alias("day"), hour.cast("int").alias("from_hour"), "dr_no")
+    seen = timed.where("day is not null and dr_no is not null").dropDuplicates()
+    run_until_caught_up(
+        spark,
+        seen.writeStream.outputMode("append").foreachBatch(epoch_writer(out_dir)),
+        checkpoint_dir,
+        state_partitions,
+    )
+    return crime_bursts(all_epochs(spark, out_dir).groupBy("area", "day", "from_hour").agg(F.count("*").alias("n")))
+
+
 def stream_geocode_incidents(
     spark: SparkSession,
     incidents: DataFrame,

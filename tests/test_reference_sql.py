@@ -20,6 +20,8 @@ MODULES = (
     "beatlens.plans.jobs",
     "beatlens.plans.loading",
     "beatlens.plans.sketches",
+    "beatlens.plans.totals",
+    "beatlens.plans.trends",
     "beatlens.streaming.jobs",
 )
 
