@@ -169,20 +169,23 @@ def search(spark: SparkSession, pieces: np.ndarray, capacity: int = CAPACITY, is
     """The best packing that islands find for ``pieces[length]`` pieces of each length."""
 
     def island_round(turn: int):
-        def run(rows: pd.DataFrame) -> pd.DataFrame:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows = pd.concat(batches)
             island = int(rows.island.iloc[0])
-            start = [[(tuple(p), n) for p, n in json.loads(x)] for x in rows.packing if x]
+            start = [[(tuple(p), n) for p, n in json.loads(x)] for x in sorted(rows.packing) if x]
             found = evolve(start, pieces, capacity, 1000 * turn + island)
             # The best stays and also moves on to the next island.
             best = [(island, found[0]), ((island + 1) % islands, found[0])]
             best += [(island, p) for p in found[1:3]]
-            return pd.DataFrame({"island": [i for i, _ in best], "packing": [json.dumps(p) for _, p in best], "sequences": [used(p) for _, p in best]})
+            yield pd.DataFrame({"island": [i for i, _ in best], "packing": [json.dumps(p) for _, p in best], "sequences": [used(p) for _, p in best]})
 
         return run
 
     state = spark.range(islands).select(F.col("id").cast("int").alias("island"), F.lit("").alias("packing"))
     for turn in range(rounds):
-        state = state.select("island", "packing").groupBy("island").applyInPandas(island_round(turn), "island int, packing string, sequences bigint")
+        # Each island is a partition, and so a task, of its own.
+        each = state.select("island", "packing").repartitionById(islands, "island")
+        state = each.mapInPandas(island_round(turn), "island int, packing string, sequences bigint")
     best = state.orderBy("sequences", "packing").limit(1).collect()[0].packing
     return [(tuple(p), n) for p, n in json.loads(best)]
 
@@ -210,6 +213,7 @@ def placed(pieces: DataFrame, capacity: int = CAPACITY, islands: int = ISLANDS,
     keys = (table[:, 0] << 50) + table[:, 1]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder.cache_clear()  # all texts are tokenised by now
         for rows in batches:
             rank = (rows.before + rows.nth).to_numpy(np.int64)
             size = rows.length.to_numpy(np.int64)

@@ -139,3 +139,18 @@ def test_empty_tables(spark, documents, scratch_dir):
     assert repair_store.read_digests(spark, f"{scratch_dir}/none").count() == 0
     assert outliers.judge_documents(none).count() == 0
     assert quality_model.score_quality(none, none.selectExpr("doc_id", "1 as quality")).count() == 0
+
+
+def test_ids_stay_right_when_words_are_forgotten(documents):
+    encoder = Encoder(tokenizer_file("byte_bpe_50k.json"), remembered=60)
+    texts = [r.text or "" for r in documents.collect()]
+    for begin in range(0, len(texts), 7):
+        ids, bounds = encoder.encode(texts[begin : begin + 7], 9)
+        for text, a, b in zip(texts[begin : begin + 7], bounds[:-1], bounds[1:], strict=True):
+            assert ids[a:b].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 9]
+
+
+def test_each_island_is_a_task_of_its_own(spark):
+    pieces = np.bincount(np.random.default_rng(1).integers(300, 1100, 400), minlength=2049)
+    packing_found = packing.search(spark, pieces, islands=4, rounds=2)
+    assert np.array_equal(np.bincount([size for p, n in packing_found for size in p * n], minlength=2049), pieces)
