@@ -15,7 +15,8 @@ Copies of a document, or of the passage around a value, are one document here.
 Spans are offsets in characters, with the end exclusive.
 
 Odd input: NULL texts count as empty. Rows with a NULL id get the spans of the
-patterns only. Repeated rows are treated alike. An empty table gives no rows.
+patterns only. Repeated rows are treated alike. An empty table gives no rows. Other
+columns may have any names; ``sanitised`` returns them unchanged.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlens.llm.spans import with_labels
+from beatlens.llm.spans import computed_once, with_labels
 from beatlens.sources.tables import broadcast_if_bounded, fresh_dir, read_table
 
 # Each pattern starts where a longer match can't have begun, so long runs of one kind of character take one attempt.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # Only runs of 12 to 19 digits, so that texts full of other numbers have no matches.
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDS = {"email": "@", "phone": "+"}
@@ -41,22 +43,53 @@ THRESHOLD = 0.9
 # How many terms may be expected with a value by chance where one is taken to reveal it.
 CHANCE = 0.05
 SKETCH_HASHES = 8
-SPAN = "struct<start: int, rank: int, end: int, value: string>"
+# Matches of a text whose places are added up together.
+BLOCK_SPANS = 64
+SPAN = "struct<start: int, rank: int, end: int, value: string, near: bigint>"
+
+
+def _near(pairs: Column, x: Column, i: Column) -> Column:
+    """Hash of the words around a match, up to the next match on either side. Words that the context cuts are left out."""
+    before = F.concat(F.coalesce(F.get(pairs, i - 1)["value"], F.lit("")), x["between"])
+    after = F.concat_ws("", F.get(pairs, i + 1)["between"], F.get(pairs, i + 1)["value"])
+    cut_before, cut_after = F.regexp_replace(F.right(before, F.lit(CONTEXT_CHARS)), r"^\p{L}+", ""), F.regexp_replace(F.left(after, F.lit(CONTEXT_CHARS)), r"\p{L}+$", "")
+    left = F.when(F.length(before) > CONTEXT_CHARS, cut_before).otherwise(before)
+    right = F.when(F.length(after) > CONTEXT_CHARS, cut_after).otherwise(after)
+    return F.xxhash64(F.lower(F.concat_ws(" ", left, right)))
 
 
 def _found(text: Column, pattern: Column, rank: int) -> Column:
-    """All matches in order; what lies between them gives their places."""
-    between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    """All matches in order; what lies between them gives their places.
+
+    Adding to an array copies it, so places are added up in blocks: first over the blocks, then within each.
+    """
+    none = F.array().cast(f"array<{SPAN}>")
+    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda b, v: F.struct(b.alias("between"), v.alias("value")))
+
+    def measured(x: Column, i: Column, pairs: Column) -> Column:
+        size = F.coalesce(F.length(x["value"]), F.lit(0))
+        return F.struct(F.length(x["between"]).alias("skip"), size.alias("size"), x["value"].alias("value"), F.when(x["value"].isNotNull(), _near(pairs, x, i)).alias("near"))
+
+    def blocks_of(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(BLOCK_SPANS)), lambda b: F.slice(pairs, b + 1, BLOCK_SPANS))
+
+    def begins(blocks: Column) -> Column:
+        end = lambda at, block: F.aggregate(block, F.element_at(at, -1), lambda n, x: n + x["skip"] + x["size"])
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda at, block: F.array_append(at, end(at, block)))
 
     def add(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + F.length(x["between"])
-        end = begin + F.length(x["value"])
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), x["value"].alias("value"))
+        begin = acc["at"] + x["skip"]
+        end = begin + x["size"]
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), x["value"].alias("value"), x["near"].alias("near"))
         return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
 
-    pairs = F.transform(values, lambda v, i: F.struct(F.get(between, i).alias("between"), v.alias("value")))
-    return F.aggregate(pairs, start, add, lambda acc: acc["spans"])
+    def within(block: Column, begin: Column) -> Column:
+        return F.coalesce(F.aggregate(block, F.struct(begin.alias("at"), none.alias("spans")), add, lambda acc: acc["spans"]), none)
+
+    sized = computed_once(pairs, lambda p: F.transform(p, lambda x, i: measured(x, i, p)))
+    located = computed_once(computed_once(sized, blocks_of), lambda b: F.flatten(F.zip_with(b, begins(b), within)))
+    # The last entry is the text behind the last match.
+    return F.filter(located, lambda s: s["value"].isNotNull())
 
 
 def _checked(kind: str, spans: Column) -> Column:
@@ -106,14 +139,8 @@ def _sketch(words: Column) -> Column:
 
 def _values(holders: DataFrame) -> DataFrame:
     """``doc_id, value, keys``: each value of a document, with hashes of which copies share some."""
-    spans = holders.select("doc_id", "text", "sketch", F.explode("_base").alias("s"))
-    left = F.substring("text", F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
-    right = F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
-    # Words that the context may have cut are left out.
-    left = F.when(F.col("s.start") > CONTEXT_CHARS, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
-    right = F.when(F.length("text") > F.col("s.end") + CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}+$", "")).otherwise(right)
-    near = F.xxhash64(F.lower(F.concat_ws(" ", left, right)))
-    values = spans.select("doc_id", F.lower("s.value").alias("value"), F.array_append("sketch", near).alias("keys"))
+    spans = holders.select("doc_id", "sketch", F.explode("_base").alias("s"))
+    values = spans.select("doc_id", F.lower("s.value").alias("value"), F.array_append("sketch", F.col("s.near")).alias("keys"))
     return values.groupBy("doc_id", "value").agg(F.min("keys").alias("keys"))
 
 
@@ -137,7 +164,7 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # The letters of a value are no terms beside it.
     beside = F.regexp_extract_all(F.regexp_replace(F.lower("text"), PATTERNS["email"], " "), F.lit(LETTERS), F.lit(0))
     holders = with_patterns(rows).where(F.size("_base") > 0).withColumn("words", beside)
-    holders = _stored(holders.select("doc_id", "text", "_base", F.array_distinct("words").alias("terms"), _sketch(F.col("words")).alias("sketch")), "holders")
+    holders = _stored(holders.select("doc_id", "_base", F.array_distinct("words").alias("terms"), _sketch(F.col("words")).alias("sketch")), "holders")
     values = _stored(_values(holders), "values")
 
     # Of documents that share a key only the first is evidence; it stands for the others.
@@ -146,8 +173,13 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     apart = first.groupBy("value", "doc_id").agg(F.count("*").alias("firsts"), (F.sum("n") / (SKETCH_HASHES + 1)).alias("stands_for"))
     apart = apart.where(F.col("firsts") == SKETCH_HASHES + 1).drop("firsts")
     sizes = holders.select("doc_id", F.size("terms").alias("size")).dropDuplicates(["doc_id"])
-    held = apart.join(sizes, "doc_id").groupBy("value").agg(F.sum("size").alias("size"))
-    n_value = values.groupBy("value").agg(F.count("*").alias("n_value")).join(held, "value").crossJoin(F.broadcast(total))
+    holder = F.bit_xor(F.xxhash64("doc_id", "stands_for"))
+    held = apart.join(sizes, "doc_id").groupBy("value").agg(F.sum("size").alias("size"), F.count("*").alias("n_apart"), holder.alias("holders"))
+    # One document is no evidence. Values of the same documents have the same terms beside them, so one stands for all.
+    held = held.where("n_apart > 1")
+    n_value = values.groupBy("value").agg(F.count("*").alias("n_value")).join(held, "value")
+    n_value = n_value.groupBy("holders", "n_apart", "n_value", "size").agg(F.min("value").alias("value"))
+    n_value = n_value.select("value", "n_value", "size").crossJoin(F.broadcast(total))
     # A term in more documents than this can't reveal the value.
     most = F.col("n_value") * F.pow(F.col("n_docs") / F.col("n_value"), F.lit(1 - threshold)) + 1e-6
     apart = _stored(apart.join(n_value.where("n_docs > n_value").withColumn("most", most), "value"), "evidence")
@@ -168,14 +200,15 @@ def revealing_terms(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def with_private_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with ``_base`` and ``_spans``: pattern matches, and these with revealing terms."""
+    """``row, text, _base, _spans``: each row of ``docs`` whole, its pattern matches, and these with revealing terms."""
     terms = revealing_terms(docs, threshold).select(F.col("doc_id").alias("_doc"), "terms")
-    rows = with_patterns(docs.join(broadcast_if_bounded(_stored(terms, "terms")), docs["doc_id"] == F.col("_doc"), "left"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    rows = with_patterns(rows.join(broadcast_if_bounded(_stored(terms, "terms")), F.col("doc_id") == F.col("_doc"), "left"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    found = F.when(F.col("terms").isNull(), F.array().cast(f"array<{SPAN}>")).otherwise(_found(F.coalesce("text", F.lit("")), pattern, len(PATTERNS)))
-    rows = rows.withColumn("_terms", found)
+    none = F.array().cast(f"array<{SPAN}>")
+    rows = rows.withColumn("_terms", F.when(F.col("terms").isNull(), none).otherwise(_found(F.coalesce("text", F.lit("")), pattern, len(PATTERNS))))
     free = F.filter("_terms", lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return rows.withColumn("_spans", F.array_sort(F.concat("_base", free))).drop("_doc", "terms", "_terms")
+    return rows.select("row", "text", "_base", F.array_sort(F.concat("_base", free)).alias("_spans"))
 
 
 def _listed(spans: Column) -> Column:
@@ -187,7 +220,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     """Per document the number of matches of each pattern, their digest, and all spans as ``kind:start:end``."""
     rows = with_private_spans(docs.select("doc_id", "text"))
     counts = [F.size(_of_kind(F.col("_base"), rank)).cast("bigint").alias(f"n_{kind}") for rank, kind in enumerate(PATTERNS)]
-    return rows.select("doc_id", *counts, F.sha2(_listed(F.col("_base")), 256).alias("base_sha256"), _listed(F.col("_spans")).alias("spans"))
+    return rows.select("row.doc_id", *counts, F.sha2(_listed(F.col("_base")), 256).alias("base_sha256"), _listed(F.col("_spans")).alias("spans"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
@@ -204,7 +237,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
         return F.when(last["end"] > s["start"], F.array_append(F.slice(acc, 1, F.size(acc) - 1), longer)).otherwise(F.array_append(acc, new))
 
     rows = rows.withColumn("_cuts", F.aggregate("_spans", F.array().cast(f"array<{part}>"), join))
-    return rows.select(*(with_labels(F.col("text"), F.col("_cuts")).alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    return rows.select(*(with_labels(F.col("text"), F.col("_cuts")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def run_private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
