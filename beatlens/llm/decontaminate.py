@@ -34,17 +34,22 @@ OVERLAP = 0.8
 SHINGLE_WORDS = 5
 BLOCK_ITEMS = 2
 MAX_INDEX_WORDS = 2_000_000
+# Pairs of a word in the text and a block of items that are looked at together.
+ENTRIES = 1 << 21
 K1, B = 1.2, 0.75
 
 
-def _shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """Distinct shingles of each text; a text with fewer words is compared by its words."""
-    out = []
-    for text in texts:
-        found = next(slices(pa.array([text])))
-        own = words(found)
-        out.append(np.unique(shingles(own, SHINGLE_WORDS)[0] if len(own.hashes) >= SHINGLE_WORDS else own.hashes))
-    return out
+def _word_lists(texts: list[str]) -> list[np.ndarray]:
+    """Hashes of the words of each text, in order."""
+    return [own for part in slices(pa.array(texts, pa.string())) for found in [words(part)] for own in np.split(found.hashes, found.offsets[1:-1])]
+
+
+def _shingle_sets(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Distinct shingles of each text, given as words; a text with fewer words is compared by its words."""
+    bounds, none = np.cumsum([0, *map(len, texts)]), np.zeros(0, np.int64)
+    runs, at = shingles(Words(none, none, np.concatenate(texts), bounds), SHINGLE_WORDS)
+    own = np.split(runs, np.searchsorted(at, bounds[1:-1]))
+    return [np.unique(r if len(r) else t) for r, t in zip(own, texts, strict=True)]
 
 
 class Index:
@@ -52,8 +57,9 @@ class Index:
 
     def __init__(self, ids: list[int], questions: list[str], answers: list[str], threshold: float) -> None:
         self.ids, self.threshold = ids, threshold
-        self.questions, self.answers = _shingle_sets(questions), _shingle_sets(answers)
-        text = [words(next(slices(pa.array([f"{q} {a}"])))).hashes for q, a in zip(questions, answers, strict=True)]
+        asked, answered = _word_lists(questions), _word_lists(answers)
+        self.questions, self.answers = _shingle_sets(asked), _shingle_sets(answered)
+        text = [np.concatenate(both) for both in zip(asked, answered, strict=True)]
         lengths = np.array([len(t) for t in text])
         # A window is two cells of words, so that every item lies within one.
         self.cell = max(64, int(lengths.max()))
@@ -104,12 +110,7 @@ class Index:
         text = np.searchsorted(found.offsets, at, "right") - 1
         cell = first_cell[text] + (at - found.offsets[text]) // self.cell
         cell, word = np.divmod(np.unique(cell * len(self.words) + word), len(self.words))
-        n = self.key_begin[word + 1] - self.key_begin[word]
-        entry = np.repeat(self.key_begin[word] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-        total = int(first_cell[-1])
-        bound = np.bincount(self.key_block[entry] * total + np.repeat(cell, n), self.key_bound[entry], self.blocks * total).reshape(self.blocks, total)
-        reached = bound[:, :-1] + bound[:, 1:] >= self.missing[:, None] - 1e-9
-        for window in np.flatnonzero(reached.any(axis=0)):
+        for window in self.reached(cell, word):
             text = int(np.searchsorted(first_cell, window, "right")) - 1
             begin = found.offsets[text] + (window - first_cell[text]) * self.cell
             end = min(begin + 2 * self.cell, found.offsets[text + 1])
@@ -127,6 +128,26 @@ class Index:
                     out[text, int(item)] = max(out.get((text, int(item)), (0.0, 0.0)), (float(score[item]), float(overlap)))
         return out
 
+    def reached(self, cell: np.ndarray, word: np.ndarray) -> Iterator[int]:
+        """Windows (a cell and the next) whose words bring enough in some block. ``cell`` is in ascending order."""
+        n = self.key_begin[word + 1] - self.key_begin[word]
+        begin = 0
+        while begin < len(cell):
+            # As many whole cells as give a bounded number of entries, and the cell behind them.
+            end = begin + max(1, int(np.searchsorted(np.cumsum(n[begin : begin + ENTRIES]), ENTRIES)))
+            end = int(np.searchsorted(cell, cell[end - 1], "right"))
+            some = slice(begin, int(np.searchsorted(cell, cell[end - 1] + 1, "right")))
+            m = n[some]
+            entry = np.repeat(self.key_begin[word[some]] - (np.cumsum(m) - m), m) + np.arange(int(m.sum()))
+            width = int(cell[end - 1] - cell[begin]) + 3
+            key = self.key_block[entry] * width + np.repeat(cell[some] - cell[begin] + 1, m)
+            keys, place = np.unique(np.concatenate([key, key - 1]), return_inverse=True)
+            bound = np.bincount(place, np.tile(self.key_bound[entry], 2), len(keys))
+            enough = np.unique(keys[bound >= self.missing[keys // width] - 1e-9] % width) + int(cell[begin]) - 1
+            # The last window needs the cell behind it; that cell's own window is complete in the next turn.
+            yield from enough[(enough >= 0) & (enough <= cell[end - 1])].tolist()
+            begin = end
+
     @staticmethod
     def contained(own: np.ndarray, wanted: np.ndarray) -> float:
         """Share of the shingles (or, of a short text, words) that the window has."""
