@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from beatlens.llm.spans import replaced
 from beatlens.llm.text_arrays import mixed, powers, slices, words
-from beatlens.sources.tables import read_table
+from beatlens.sources.tables import fresh_dir, read_table
 
 MIN_WORDS = 25
 # Shorter clauses are common by chance; they go where their neighbours go.
@@ -77,6 +77,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = units(docs)
     place = F.struct("doc_id", "start")
     first = found.groupBy("line", "digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("line", "digest", "kept")
+    # Stored, the first occurrences are a plain table, and Spark can split the join where one line is in very many documents.
+    folder = fresh_dir(docs.sparkSession, "first-occurrences")
+    first.write.parquet(folder)
+    first = docs.sparkSession.read.schema(first.schema).parquet(folder)
     again = found.join(first, ["line", "digest"]).where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start")))
     again = again.dropDuplicates(["doc_id", "line", "unit"])
     # Neighbouring clauses of a document have equal differences between number and rank; clauses come before lines.
