@@ -30,6 +30,8 @@ from beatlens.sources.tables import fresh_dir, read_table
 
 BLOCK_TOKENS = 1 << 20
 MIN_PAIR_COUNT = 24
+# Words whose ids a worker keeps; a store is written on its own, so there is memory for more than elsewhere.
+REMEMBERED_PIECES = 600_000
 STORE = (
     "part int, block int, tokens_before bigint, n_tokens bigint, first_symbol int, doc_ids array<bigint>, doc_tokens array<bigint>, "
     "rule_left binary, rule_right binary, rule_length binary, symbols binary"
@@ -148,7 +150,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str,
             texts = batch.column(1)
             for piece in slices(texts, 1 << 20):
                 rows = range(piece.first_row, piece.first_row + len(piece))
-                ids, bounds = encoder(tokenizer_path).encode([texts[r].as_py() or "" for r in rows], end_id)
+                ids, bounds = encoder(tokenizer_path, REMEMBERED_PIECES).encode([texts[r].as_py() or "" for r in rows], end_id)
                 held.append(ids)
                 doc_ids += batch.column(0).slice(piece.first_row, len(piece)).to_pylist()
                 sizes += np.diff(bounds).tolist()
@@ -168,6 +170,7 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
     store = spark.read.schema(STORE).parquet(folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()
         for batch in batches:
             for row in range(len(batch)):
                 stored = batch.slice(row, 1).to_pylist()[0]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatlens.llm import decontaminate, disclosure, jaccard_join, license_scan, repeated_lines, revisits
 
@@ -182,3 +184,44 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[4][:2] == (1, "unchecked") and got[5][:2] == (None, "changed")
     assert got[6][:2] == got[7][:2] == (None, "missing")
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_base_spans_equal_a_plain_search_in_long_and_odd_texts(spark):
+    # Numbers and addresses made up for the test.
+    rng = random.Random(9)
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def valid(kind: str, value: str) -> bool:
+        digits = re.sub("[^0-9]", "", value)
+        return {"email": True, "ip": all(int(x) <= 255 for x in value.split(".")) if kind == "ip" else True, "card": 12 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
+
+    def spans(text: str) -> str:
+        found = [(m.start(), k, kind, m.end()) for k, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text) if valid(kind, m[0])]
+        return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+
+    parts = ["4111 1111 1111 1111", "4111-1111-1111-1111 5", "10.0.0.7", "1.2.3.4.5.6.7.8", "300.1.1.1", "+1 (614) 555-8001", "a.b@c.d.e", "é", "x@y", "12", " ", "-", "  ", "+", ".", "@", "5500 0055 5555 5559", "word"]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", ", "]) for _ in range(rng.randint(1, 40))) for _ in range(300)]
+    texts += ["".join(f"{rng.randrange(10**6)}, " for _ in range(30_000)), " ".join(f"n{i}@mail.example.com" for i in range(5_000)), "1 " * 50_000, None]
+    # The plain search would take hours for the last text.
+    docs = frame(spark, [*texts, "7" * 100_000])
+    got = {r.doc_id: r for r in disclosure.private_spans(docs).collect()}
+    assert got[len(texts)].spans == ""
+    for i, text in enumerate(texts):
+        assert got[i].base_sha256 == hashlib.sha256(spans(text or "").encode()).hexdigest(), (text or "")[:80]
+
+
+def test_other_columns_of_private_documents_keep_their_names_and_values(spark):
+    text = "write to zb@mail.example.com"  # made up for the test
+    names = ["terms", "row", "_doc", "value", "n_docs", "_base"]
+    docs = frame(spark, [text, None]).select("doc_id", "text", *(F.lit(n).alias(n) for n in names))
+    got = disclosure.sanitised(docs)
+    assert got.columns == docs.columns
+    assert {tuple(r) for r in got.collect()} == {(0, "write to <email>", *names), (1, None, *names)}
