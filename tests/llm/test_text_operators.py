@@ -150,7 +150,7 @@ def test_ids_stay_right_when_words_are_forgotten(documents):
             assert ids[a:b].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 9]
 
 
-def test_each_island_is_a_task_of_its_own(spark):
+def test_islands_return_a_whole_packing(spark):
     pieces = np.bincount(np.random.default_rng(1).integers(300, 1100, 400), minlength=2049)
-    packing_found = packing.search(spark, pieces, islands=4, rounds=2)
-    assert np.array_equal(np.bincount([size for p, n in packing_found for size in p * n], minlength=2049), pieces)
+    found = packing.search(spark, pieces, islands=4, rounds=2)
+    assert np.array_equal(np.bincount([size for p, n in found for size in p * n], minlength=2049), pieces)
