@@ -1,4 +1,5 @@
-"""Publish the yearly, day-part, descent and distance reports as CSV files."""
+"""Publish the yearly, day-part, descent and distance reports as CSV files, and
+show beforehand what a later extract of incidents would change in them."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlens.operators.ranking import sort_small
+from beatlens.operators.setops import symmetric_except_all
 from beatlens.plans.day_parts import day_part_counts_wide
 from beatlens.plans.distances import (
     assigned_distance_by_division,
@@ -15,6 +17,7 @@ from beatlens.plans.distances import (
     nearest_distance_by_division,
     nearest_distance_by_year,
 )
+from beatlens.plans.loading import run_refresh_incidents
 from beatlens.plans.months import BUSIEST_MONTHS_HEADER, busiest_months
 from beatlens.plans.zips import descent_in_poorest_zips, descent_in_richest_zips
 from beatlens.sources import tables
@@ -48,6 +51,20 @@ def published_file(spark: SparkSession, folder: str, report: str) -> DataFrame:
     return back.select(F.lit(report).alias("report"), "position", *fields)
 
 
+def all_reports(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
+    """The published reports by the name of their file."""
+    return {
+        "q1": sort_small(busiest_months(incidents), "year", "row_number"),
+        "q2": day_part_counts_wide(incidents),
+        "q3_top": descent_in_richest_zips(incidents, geocodes, zip_income),
+        "q3_tail": descent_in_poorest_zips(incidents, geocodes, zip_income),
+        "q41a": assigned_distance_by_year(incidents, stations),
+        "q41b": assigned_distance_by_division(incidents, stations),
+        "q42a": nearest_distance_by_year(incidents, stations),
+        "q42b": nearest_distance_by_division(incidents, stations),
+    }
+
+
 def publish_reports(
     spark: SparkSession,
     incidents: DataFrame,
@@ -63,21 +80,53 @@ def publish_reports(
     ``mode="overwrite"`` replaces earlier output. The reports have a few rows
     per year, division or descent, so one writer task each is cheap.
     """
-    reports = {
-        "q1": sort_small(busiest_months(incidents), "year", "row_number"),
-        "q2": day_part_counts_wide(incidents),
-        "q3_top": descent_in_richest_zips(incidents, geocodes, zip_income),
-        "q3_tail": descent_in_poorest_zips(incidents, geocodes, zip_income),
-        "q41a": assigned_distance_by_year(incidents, stations),
-        "q41b": assigned_distance_by_division(incidents, stations),
-        "q42a": nearest_distance_by_year(incidents, stations),
-        "q42b": nearest_distance_by_division(incidents, stations),
-    }
+    reports = all_reports(incidents, geocodes, zip_income, stations)
     for name, report in reports.items():
         write_csv(report, f"{out_dir}/{name}", HEADERS[name], single_file=True, mode=mode)
     return reduce(DataFrame.unionByName, [published_file(spark, f"{out_dir}/{name}", name) for name in reports])
 
 
+def report_records(reports: dict[str, DataFrame]) -> DataFrame:
+    """The records of all reports as text: report, field_1 to field_4.
+
+    Each report is computed here and kept in the shared folder: together, their
+    plans would be too large for the optimizer.
+    """
+
+    def as_text(name: str, report: DataFrame) -> DataFrame:
+        fields = [F.col(c).cast("string") for c in report.columns] + [F.lit(None).cast("string")] * (FIELDS - len(report.columns))
+        return report.select(F.lit(name).alias("report"), *(f.alias(f"field_{i + 1}") for i, f in enumerate(fields))).checkpoint()
+
+    return reduce(DataFrame.unionByName, [as_text(name, report) for name, report in reports.items()])
+
+
+def report_changes(
+    incidents: DataFrame, refreshed: DataFrame, geocodes: DataFrame, zip_income: DataFrame, stations: DataFrame
+) -> DataFrame:
+    """Records of the published reports that differ between two states of the incidents.
+
+    Columns: report, side, field_1 to field_4. ``side`` is 'before' for records
+    that only ``incidents`` gives, 'after' for those that only ``refreshed``
+    gives; a record that one of them gives more often appears as many times as
+    it has more. Order and headers don't count, and nothing is published.
+    """
+    tables.shared_root(incidents.sparkSession)
+    now, then = (report_records(all_reports(i, geocodes, zip_income, stations)) for i in (incidents, refreshed))
+    changes = symmetric_except_all(now, then, "before", "after")
+    return changes.select("report", "side", *(f"field_{i + 1}" for i in range(FIELDS)))
+
+
+def run_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the CSV extract ``incident_lines`` would change in the published reports."""
+    return report_changes(
+        tables.incidents(spark, tables_dir),
+        run_refresh_incidents(spark, tables_dir),
+        tables.geocodes(spark, tables_dir),
+        tables.zip_income(spark, tables_dir),
+        tables.stations(spark, tables_dir),
+    )
+
+
 def run_publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_reports(
         spark,

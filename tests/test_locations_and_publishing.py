@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -107,6 +108,21 @@ def test_published_files_replace_earlier_ones(spark, data_root, scratch_dir):
     assert [r for r in found if r[1] > 0] == [("q2", 1, "0", "0", "0", "0")]
 
 
+def test_report_changes_are_the_differences_of_the_published_files(spark, data_root, scratch_dir):
+    tables_dir = f"{data_root}/odd"
+    before, *others = [tables.read_table(spark, tables_dir, t) for t in ("incidents", "geocodes", "zip_income", "stations")]
+    after = loading.run_refresh_incidents(spark, tables_dir)
+
+    def published(incidents, name):
+        files = publishing.publish_reports(spark, incidents, *others, f"{scratch_dir}/{name}").where("position > 0")
+        return Counter((r[0], *r[2:]) for r in files.collect())
+
+    old, new = published(before, "old"), published(after, "new")
+    expected = Counter({(k[0], "before", *k[1:]): n for k, n in (old - new).items()}) + Counter({(k[0], "after", *k[1:]): n for k, n in (new - old).items()})
+    assert expected
+    assert Counter(map(tuple, publishing.run_report_changes(spark, tables_dir).collect())) == expected
+
+
 def test_classifier_without_incidents(spark):
     assert models.predict_firearm_use(incidents(spark)).count() == 0
     assert models.predict_firearm_use(incidents(spark, *({"dr_no": i} for i in range(50)))).count() > 0
