@@ -122,6 +122,24 @@ def test_outliers_are_the_noisy_texts(spark, documents):
     assert len(odd) == documents.count() and not any(r.kept for r in odd if r.n_words < 50)
 
 
+def test_bulk_estimates_ignore_a_fifth_of_far_vectors(spark):
+    rng = np.random.default_rng(4)
+    near = rng.multivariate_normal([1, 2], [[1, 0.95], [0.95, 1]], 800)
+    far = rng.multivariate_normal([3, 0], [[0.01, 0], [0, 0.01]], 200)
+    rows = [(pool, float(x), float(y)) for pool, part in (("mixed", np.vstack([near, far])), ("one", near[:1])) for x, y in part]
+    found = {r.pool: r for r in outliers.bulk_estimates(spark.createDataFrame(rows, "pool string, a double, b double"), ["a", "b"], np.array([0.01, 0.01])).collect()}
+    assert found["mixed"].centre == pytest.approx([1, 2], abs=0.15)
+    a, ab, _, b = found["mixed"].covariance
+    assert ab / (a * b) ** 0.5 > 0.9
+    assert found["one"].size == 1 and found["one"].centre == pytest.approx(near[0].tolist())
+
+
+def test_small_sources_are_judged_mostly_by_their_language(spark):
+    docs, noisy = _prose_and_noise(spark)
+    small = docs.selectExpr("doc_id", "text", "lang", "case when doc_id % 11 = 0 and doc_id < 44 then 'noise' when doc_id < 44 then 'few' else source end as source")
+    assert {r.doc_id for r in outliers.judge_documents(small).where("not kept").collect()} == noisy
+
+
 def test_quality_is_learnt_from_good_examples_only(spark, documents):
     docs, noisy = _prose_and_noise(spark)
     labels = spark.createDataFrame([(i, 1) for i in range(0, 440, 2) if i not in noisy] + [(None, 1), (1, None)], "doc_id bigint, quality int")
