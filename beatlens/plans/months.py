@@ -48,10 +48,14 @@ monthly AS (
   FROM dated
   WHERE day IS NOT NULL
   GROUP BY ALL
+),
+ranked AS (
+  SELECT year, month, crime_total, row_number() OVER (PARTITION BY year ORDER BY crime_total DESC, month) AS row_number
+  FROM monthly
 )
-SELECT year, month, crime_total, row_number() OVER (PARTITION BY year ORDER BY crime_total DESC, month) AS row_number
-FROM monthly
-QUALIFY row_number <= __TOP__
+SELECT year, month, crime_total, row_number
+FROM ranked
+WHERE row_number <= __TOP__
 """
 
 

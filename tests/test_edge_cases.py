@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatlens.functions.clock import valid_clock
 from beatlens.functions.dates import job_time_millis, valid_report_date
 from beatlens.operators.grid_clusters import connected_cells
-from beatlens.plans import distances, loading, models, profiles, zips
+from beatlens.plans import distances, loading, models, months, profiles, zips
 from beatlens.sources import tables
 from beatlens.sources.csv_text import parse_lines
 from beatlens.sources.files import write_csv_parts
@@ -97,3 +97,12 @@ def test_stream_reads_part_files_and_drops_late_headers(spark, scratch_dir):
     lines = table_stream(spark, f"{scratch_dir}/lines.parquet", max_files_per_trigger=1)
     got = stream_incident_lines_ingest(spark, lines, f"{scratch_dir}/out", f"{scratch_dir}/check")
     assert sorted((r.line_no, r.dr_no) for r in got.collect()) == [(2, 7), (4, 7)]
+
+
+def test_busiest_months_in_sql(spark):
+    # Five months of one year; January and February have equally many reports.
+    reports = {1: 2, 2: 2, 3: 4, 4: 1, 5: 1}
+    table = incidents(spark, *({"dr_no": m, "date_rptd": f"{m:02d}/03/2020 12:00:00 AM"} for m, n in reports.items() for _ in range(n)), {"dr_no": 9, "date_rptd": "1/3/2020"})
+    found = sorted(map(tuple, months.busiest_months_sql(spark, table).collect()))
+    assert found == [(2020, 1, 2, 2), (2020, 2, 2, 3), (2020, 3, 4, 1)]
+    assert len(months.busiest_months_sql(spark, table, top=4).collect()) == 4
