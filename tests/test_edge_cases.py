@@ -106,3 +106,8 @@ def test_busiest_months_in_sql(spark):
     found = sorted(map(tuple, months.busiest_months_sql(spark, table).collect()))
     assert found == [(2020, 1, 2, 2), (2020, 2, 2, 3), (2020, 3, 4, 1)]
     assert len(months.busiest_months_sql(spark, table, top=4).collect()) == 4
+
+
+def test_both_ways_to_the_busiest_months_agree(spark):
+    table = incidents(spark, *({"dr_no": i, "date_rptd": f"{1 + i % 5:02d}/03/{2019 + i % 2} 12:00:00 AM"} for i in range(33)), {"dr_no": 99})
+    assert months.busiest_months_consistency(spark, table).collect() == []
