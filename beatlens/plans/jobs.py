@@ -16,7 +16,7 @@ from beatlens.functions.dates import job_time_millis
 from beatlens.operators.intervals import covered_length, overlap_levels
 from beatlens.operators.ranking import top_k
 from beatlens.sources import tables
-from beatlens.sources.job_json import read_job_documents
+from beatlens.sources.job_json import read_job_archive, read_job_documents
 
 SLOWEST = 10
 
@@ -38,10 +38,14 @@ def distinct_jobs(job_runs: DataFrame) -> DataFrame:
     )
 
 
-def load_job_json(spark: SparkSession, folder: str) -> DataFrame:
+def load_job_json(spark: SparkSession, folder: str, archive: bool = False) -> DataFrame:
     """The job records of all applications' JSON documents in ``folder``, times
-    as epoch milliseconds (NULL unless written as the history service does)."""
-    return read_job_documents(spark, folder).select(
+    as epoch milliseconds (NULL unless written as the history service does).
+
+    The documents lie in one subfolder per application or, with ``archive``,
+    as rows of a Parquet table, which suits many thousands of applications."""
+    read = read_job_archive if archive else read_job_documents
+    return read(spark, folder).select(
         "app_id",
         "job_id",
         "name",

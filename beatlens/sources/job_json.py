@@ -42,6 +42,15 @@ def read_job_documents(spark: SparkSession, folder: str) -> DataFrame:
     return job_columns(raw, F.col("app_id"))
 
 
+def read_job_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_job_json`` for documents kept as a Parquet table of ``app_id`` and ``document`` (its whole text), so that
+    a file holds many applications. An unreadable document gives one row without values."""
+    documents = spark.read.schema("app_id string, document string").parquet(folder)
+    jobs = F.from_json("document", f"array<struct<{JOB_JSON_SCHEMA.replace(' ', ':').replace(',:', ', ')}>>")
+    raw = documents.select("app_id", F.explode(F.coalesce(jobs, F.array(F.lit(None)))).alias("job"))
+    return job_columns(raw.select("app_id", "job.*"), F.col("app_id"))
+
+
 def job_columns(raw: DataFrame, app_id: Column) -> DataFrame:
     """Job objects with the column names of the ``job_runs`` table."""
     return raw.select(

@@ -136,3 +136,11 @@ def test_job_documents_of_any_application_id(spark, scratch_dir):
         f.write(document)
     found = jobs.load_job_json(spark, f"{scratch_dir}/jobs").select("app_id", "job_id", "name", "submitted_ms", "completed_ms", "stage_ids")
     assert rows(found) == [("007", 2, "b", 1704643827965, None, [3, 1]), ("007", 2, None, None, None, None)]
+
+
+def test_job_documents_as_rows_of_a_table(spark, scratch_dir):
+    # Job records made up for the test, one document cut off.
+    documents = [("007", '[{"name": "b", "jobId": 2,\n"stageIds": [3, 1]}, {"jobId": 2}]'), ("8", "[]"), ("9", '{"jobId": 4}'), ("10", '[{"jobId": ')]
+    spark.createDataFrame(documents, "app_id string, document string").write.parquet(f"{scratch_dir}/jobs")
+    found = jobs.load_job_json(spark, f"{scratch_dir}/jobs", archive=True).select("app_id", "job_id", "name", "stage_ids")
+    assert rows(found) == rows(spark.createDataFrame([("007", 2, "b", [3, 1]), ("007", 2, None, None), ("9", 4, None, None), ("10", None, None, None)], found.schema))
