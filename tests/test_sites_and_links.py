@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beatlens.operators import site_choice
 from beatlens.operators.linkage import link_records
 from beatlens.operators.site_choice import choose_sites, distances_m
 from beatlens.plans import loading, spatial
@@ -35,6 +36,16 @@ def test_no_exchange_of_a_site_is_better(spark, monkeypatch):
     assert len(choose_sites(points.limit(1), candidates, 4)) == 4
 
 
+def test_search_of_sites_takes_few_passes_over_the_points(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(site_choice, "changes", lambda *a, f=site_choice.changes: passes.append(a) or f(*a))
+    rng = np.random.default_rng(6)
+    places = np.round(rng.normal([34, -118], 0.1, (400, 2)), 4).tolist()
+    points = spark.createDataFrame([(*p, 1) for p in places], "lat double, lon double, w bigint")
+    assert len(choose_sites(points, points.select("lat", "lon").distinct(), 12)) == 12
+    assert len(passes) < 12
+
+
 def test_station_sites_serve_all_firearm_incidents(spark, data_root):
     source = f"{data_root}/sf0.001"
     rows = spatial.run_choose_station_sites(spark, source).collect()
