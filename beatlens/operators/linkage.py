@@ -15,6 +15,7 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from beatlens.sources.tables import fresh_dir
 
@@ -24,6 +25,12 @@ PRIOR_PAIRS = 1000
 AGREE, DIFFER, MISSING = "1", "0", "-"
 
 
+def short_texts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Texts as 64-bit hashes: they are only compared for equality, and long ones make up most of what a join moves."""
+    texts = [f for f in fields if df.schema[f].dataType == StringType()]
+    return df.withColumns({f: F.when(F.col(f).isNotNull(), F.xxhash64(f)) for f in texts})
+
+
 def chance_agreement(known: DataFrame, fields: Sequence[str]) -> np.ndarray:
     """Per field, how often two rows picked at random have the same value."""
     cells = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.col(f).cast("string").alias("v")) for i, f in enumerate(fields))))
@@ -57,12 +64,13 @@ def link_records(records: DataFrame, known: DataFrame, record_key: Sequence[str]
     probable than ``least``. Known records may have several rows, of which the best counts.
     """
     spark = records.sparkSession
-    known = known.where(F.col(known_key).isNotNull()).select(known_key, *fields).distinct()
+    known = short_texts(known.where(F.col(known_key).isNotNull()).select(known_key, *fields), fields)
+    compact = short_texts(records.select(*record_key, *fields), fields)
 
     def pairs_in(i: int, block: Sequence[str]) -> DataFrame:
         theirs = known.select(known_key, *(F.col(f).alias(f if f in block else f"_{f}") for f in fields))
         compared = [F.lit(MISSING) if f in block else F.coalesce((F.col(f) == F.col(f"_{f}")).cast("int").cast("string"), F.lit(MISSING)) for f in fields]
-        return records.join(theirs, list(block)).select(*record_key, known_key, F.lit(i).alias("block"), F.concat(*compared).alias("pattern"))
+        return compact.join(theirs, list(block)).select(*record_key, known_key, F.lit(i).alias("block"), F.concat(*compared).alias("pattern"))
 
     folder = fresh_dir(spark, "compared-pairs")
     reduce(DataFrame.union, [pairs_in(i, b) for i, b in enumerate(blocks)]).distinct().write.parquet(folder)
@@ -70,9 +78,10 @@ def link_records(records: DataFrame, known: DataFrame, record_key: Sequence[str]
     seen = pairs.groupBy("block", "pattern").agg(F.count("*").alias("n")).orderBy("block", "pattern").collect()
     if not seen:
         return records.select(*record_key, F.lit(None).cast(known.schema[known_key].dataType).alias(known_key), F.lit(0.0).alias("match_probability"))
-    odds = learned_odds(np.array([r["block"] for r in seen]), [r["pattern"] for r in seen], np.array([r["n"] for r in seen], float), chance_agreement(known, fields))
+    odds = learned_odds(np.array([r["block"] for r in seen]), [r["pattern"] for r in seen], np.array([r["n"] for r in seen], float), chance_agreement(known.distinct(), fields))
     weights = spark.createDataFrame([(r["block"], r["pattern"], float(o)) for r, o in zip(seen, odds, strict=True)], "block int, pattern string, odds double")
-    scored = pairs.join(F.broadcast(weights), ["block", "pattern"]).groupBy(*record_key, known_key).agg(F.max("odds").alias("odds"))
+    # One exchange by record serves both groupings.
+    scored = pairs.join(F.broadcast(weights), ["block", "pattern"]).repartition(*record_key).groupBy(*record_key, known_key).agg(F.max("odds").alias("odds"))
     best = scored.groupBy(*record_key).agg(F.max(F.struct("odds", known_key)).alias("best"), F.sum("odds").alias("all"))
     probability = F.coalesce(F.col("best.odds") / (1 + F.col("all")), F.lit(0.0))
     own = list(record_key)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatlens.operators import site_choice
-from beatlens.operators.linkage import link_records
+from beatlens.operators.linkage import link_records, short_texts
 from beatlens.operators.site_choice import choose_sites, distances_m
 from beatlens.plans import loading, spatial
 from beatlens.sources import tables
@@ -73,6 +73,14 @@ def test_damaged_records_find_their_own(spark):
     assert {(r.no, r.match_probability) for r in link_records(records, known.limit(0), ["id"], "no", fields, [["day"]]).collect()} == {(None, 0.0)}
 
 
+def test_long_texts_are_compared_in_short(spark):
+    texts = ["x" * 500, "x" * 499, "", None, "x" * 500]
+    short = short_texts(spark.createDataFrame(list(enumerate(texts)), "n int, t string").coalesce(1), ["n", "t"])
+    assert short.dtypes == [("n", "int"), ("t", "bigint")]
+    got = [r.t for r in short.orderBy("n").collect()]
+    assert got[0] == got[4] and got[3] is None and len(set(got)) == 4
+
+
 def test_unnumbered_incidents(spark):
     row = {"date_rptd": "01/05/2020 12:00:00 AM", "date_occ": "01/04/2020 12:00:00 AM", "time_occ": "0930", "rpt_dist_no": 101, "crm_cd": 510, "lat": 34.0, "lon": -118.0}
     known = incidents(spark, *[row | {"dr_no": i, "rpt_dist_no": 100 + i, "time_occ": f"{i:02d}15", "crm_cd": 300 + i, "location": f"{i} MAIN ST"} for i in range(20)])
