@@ -10,6 +10,8 @@ from beatlens.sources import tables
 
 LEAST_ROWS = 5
 LEAST_SHARE = 1 / 2000
+# FPGrowth keeps its rows as objects, so each task gets a bounded number of them (about 60 MB).
+TASK_ROWS = 250_000
 
 
 def mocode_rules(incidents: DataFrame, least_rows: int = LEAST_ROWS, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -25,7 +27,8 @@ def mocode_rules(incidents: DataFrame, least_rows: int = LEAST_ROWS, least_share
     total = rows.count()
     least = max(least_rows, -(-total // round(1 / least_share)))
     # Half a row less, so that rounding can't move the bound.
-    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(rows)
+    spread = rows.repartition(max(spark.sparkContext.defaultParallelism, -(-total // TASK_ROWS)))
+    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(spread)
     folder = tables.fresh_dir(spark, "code_sets")
     model.freqItemsets.select(F.array_sort("items").alias("codes"), F.col("freq").alias("n")).write.parquet(folder)
     sets = spark.read.schema("codes array<string>, n bigint").parquet(folder).where(F.col("n") >= least)

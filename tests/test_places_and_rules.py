@@ -106,3 +106,19 @@ def test_rules_equal_plain_python(spark, data_root):
     got = {(r.if_codes, r.then_code): (r.n, r.confidence, r.lift) for r in mocodes.run_mocode_rules(spark, f"{data_root}/sf0.001").collect()}
     assert got == expected and got
     assert mocodes.mocode_rules(incidents(spark)).collect() == []
+
+
+def test_tasks_that_search_code_sets_get_few_rows(spark, monkeypatch):
+    sizes = []
+
+    class Observed(mocodes.FPGrowth):
+        def fit(self, dataset, params=None):
+            sizes.extend(dataset.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(mocodes, "FPGrowth", Observed)
+    monkeypatch.setattr(mocodes, "TASK_ROWS", 20, raising=False)
+    table = incidents(spark, *({"dr_no": i, "mocodes": "0344 1822"} for i in range(400))).coalesce(1)
+    found = {(r.if_codes, r.then_code, r.n) for r in mocodes.mocode_rules(table).collect()}
+    assert found == {("0344", "1822", 400), ("1822", "0344", 400)}
+    assert sum(sizes) == 400 and max(sizes) <= 40
