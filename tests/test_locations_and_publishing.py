@@ -61,6 +61,14 @@ def test_near_repeats_cross_cells_and_the_date_line(spark):
     assert found == expected
 
 
+def test_near_repeats_of_one_day_and_of_any_order(spark):
+    # Numbers fall while days pass; all are at one place.
+    table = incidents(spark, *({"dr_no": 30 - i, "crm_cd": 1, "date_occ": DAY.format(1 + i // 2), "lat": 34.0, "lon": -118.0} for i in range(30)))
+    for days in (0, 1, 14):
+        expected = [(1, 30 - j, 30 - i, 0, j // 2 - i // 2) for i in range(30) for j in range(i + 1, 30) if j // 2 - i // 2 <= days]
+        assert rows(locations.near_repeat_incidents(table, days=days)) == sorted(expected, key=repr)
+
+
 def test_closure_moves_records_to_the_next_station(spark):
     stations = spark.createDataFrame(
         [(1, 1, "A", -118.0, 34.0), (2, 2, "B", -118.0, 34.1), (3, 3, "C", -117.0, 34.0)], "fid bigint, prec bigint, division string, x double, y double"
