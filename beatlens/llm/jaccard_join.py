@@ -3,21 +3,26 @@
 1. Equal sets become one node, so copies cost one row each.
 2. Two sets that link share one of the first shingles of each in any common
    order. The order puts frequent shingles last, so that a passage that many
-   documents share rarely brings them together.
+   documents share rarely brings them together. A long set is dealt into parts
+   by its shingles: of two sets that link, some part differs by no more than its
+   share of the difference, so these parts share one of their first shingles.
 3. Sets that share such a shingle meet in tasks; large groups are dealt over
    several tasks, twice and in different ways. A task builds inverted lists of its
    sets and answers for each set a T-occurrence query with DivideSkip: short
    lists are merged and counted, long lists only probed for sets that can still
    reach the required overlap. Sets already known to be connected are skipped,
    so a large family of near copies takes about one link per member.
-4. Sets that share a first shingle but are not yet connected are compared by their
-   sketches, in groups of bounded size. Pairs that may link are counted over all
-   shared shingles and, where these allow a link, compared in full. Every link between two components is
-   found, so components are exact.
-
-A sketch holds, for each of 512 classes of shingles, whether a set has an odd
-number of them. Two sketches never differ in more bits than their sets do in
-shingles, so a large difference proves that two sets don't link.
+4. Sets that share a first shingle but are not yet connected are compared by the
+   sketches of the part that holds it, in groups of bounded size. Pairs that may
+   link are then compared by the sketches of all parts, and those left in full.
+   First each component only tries its nearest one by a few shingles, which joins
+   what is left of large families; then all pairs that are still open are tried.
+   Every link between two components is found, so components are exact.
+
+A sketch holds, for each of 512 classes of shingles, whether a part has an odd
+number of them. Two sketches never differ in more bits than their parts do in
+shingles, so a large difference proves that two parts differ by as much. Parts
+have a bounded size, so sketches tell long documents apart as well as short ones.
 
 Sets are told apart by 64-bit hashes of their shingles and compared by 48 bits of these.
 
@@ -47,6 +52,12 @@ GROUP_SETS = 1000
 TASK_SHINGLES = 1 << 19
 BROADCAST_ROWS = 500_000
 SKETCH_BITS = 512
+WORDS = SKETCH_BITS // 64
+# Sets of twice as many shingles or more are dealt into 2, 4, 8, ... parts of one to two times this size.
+PART_SHINGLES = 256
+MAX_HALVINGS = 15
+# By how many shingles a set looks for the nearest other component.
+NEAREST_SHINGLES = 4
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -73,10 +84,39 @@ def set_id(own: np.ndarray) -> int:
     return int(value.astype(np.int64)[0])
 
 
-def sketch(own: np.ndarray) -> np.ndarray:
-    """``SKETCH_BITS`` bits as signed 64-bit numbers."""
-    odd = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view("<i8")
+def halvings(n: int) -> int:
+    """A set of ``n`` shingles is dealt into 2 to this power parts."""
+    return min(MAX_HALVINGS, max(1, n // PART_SHINGLES).bit_length() - 1)
+
+
+def first_in_parts(own: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each part of a set, in the common order, and the sketches of the parts.
+
+    A set is also dealt into the fewer parts that the smallest sets have that it may link with. A shingle
+    stands as its ``level``, the number of halvings and 53 bits of its hash, whose lowest ones tell the part.
+    Part ``p`` of ``2**k`` is number ``2**k + p``, and sketches come in this order.
+    """
+    n = len(own)
+    least = least_overlap(n, percent)
+    firsts, bits = [], []
+    for k in range(halvings(least), halvings(n) + 1):
+        parts = 1 << k
+        part = (own >> np.uint64(11) & np.uint64(parts - 1)).astype(np.int64)
+        odd = np.bincount(part * SKETCH_BITS + (own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=parts * SKETCH_BITS) & 1
+        bits.append(np.packbits(odd.astype(np.uint8)).view("<i8"))
+        key = level << np.uint64(57) | np.uint64(k << 53) | own >> np.uint64(11)
+        if k == 0:
+            firsts.append(np.sort(key)[: n - least + 1])
+            continue
+        # A part of this many shingles or fewer may link without sharing any, so such parts share a mark.
+        length = n * (100 - percent) // (percent * parts) + 1
+        small = np.flatnonzero(np.bincount(part, minlength=parts) < length)
+        key = np.concatenate([key, np.uint64(62 << 57 | k << 53) | small.astype(np.uint64)])
+        part = np.concatenate([part, small])
+        order = np.lexsort((key, part))
+        begins = np.searchsorted(part[order], np.arange(parts))
+        firsts.append(key[order][np.arange(len(key)) - begins[part[order]] < length])
+    return np.concatenate(firsts).astype(np.int64), np.concatenate(bits)
 
 
 def packed(own: np.ndarray) -> bytes:
@@ -113,7 +153,7 @@ def least_overlap(n: np.ndarray | int, percent: int):
 
 
 def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
-    """Per document its set (``node``, ``n_shingles``), the first shingles of it in the common order, and its sketch."""
+    """Per document its set (``node``, ``n_shingles``), the first shingles of its parts in the common order, and their sketches."""
     value, level = frequent
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,24 +162,22 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size: int
                 nodes, sizes, firsts, sketches = [], [], [], []
                 for own in shingle_sets(part, size):
                     n = len(own)
-                    key = own >> np.uint64(7)
+                    own_level = np.zeros(n, np.uint64)
                     if n and len(value):
                         at = np.minimum(np.searchsorted(value, own), len(value) - 1)
-                        key = key | np.where(value[at] == own, level[at], np.uint64(0)) << np.uint64(57)
-                    length = n - least_overlap(n, percent) + 1 if n else 0
+                        own_level = np.where(value[at] == own, level[at], np.uint64(0))
+                    found, bits = first_in_parts(own, own_level, percent) if n else (np.zeros(0, np.int64),) * 2
                     nodes.append(set_id(own) if n else None)
                     sizes.append(n)
-                    firsts.append(np.sort(key)[:length].astype(np.int64))
-                    sketches.append(sketch(own))
+                    firsts.append(found)
+                    sketches.append(bits)
                 ids = batch.column(0).slice(part.first_row, len(part))
-                bounds = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(firsts)))
-                starts = pa.array(np.arange(len(part) + 1, dtype=np.int32) * (SKETCH_BITS // 64))
-                bits = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(sketches)))
-                columns = [ids, pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), lists, bits]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "firsts", "sketch"])
+                lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]).astype(np.int32)), pa.array(np.concatenate(x))) for x in (firsts, sketches)]
+                first_part = pa.array([1 << halvings(least_overlap(n, percent)) for n in sizes], pa.int64())
+                columns = [ids, pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), *lists, first_part]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles", "firsts", "sketches", "first_part"])
 
-    return docs.select("doc_id", "text").mapInArrow(first, "doc_id bigint, node bigint, n_shingles bigint, firsts array<bigint>, sketch array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(first, "doc_id bigint, node bigint, n_shingles bigint, firsts array<bigint>, sketches array<bigint>, first_part bigint")
 
 
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -212,17 +250,16 @@ def task_links(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", "shingles").mapInArrow(search, "a bigint, b bigint")
 
 
-def alike_pairs(open_: DataFrame, percent: int) -> DataFrame:
-    """Pairs of rows with one ``meeting`` and shingle, of different components, whose sizes and sketches allow a link.
+def alike_pairs(open_: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
+    """Pairs of nodes with one ``meeting`` and shingle, of different components, whose sizes and sketches allow a link.
 
+    With ``nearest``, each component of a meeting gives only the pair whose sketches differ least.
     Rows come sorted by ``meeting``; whole groups are compared, many at a time: each row with the next, then with the one after it, and so on.
     """
-    ends = ("node", "n_shingles", "last")
-
     def compare(rows: pa.Table) -> pa.RecordBatch:
         column = {c: rows[c].to_numpy() for c in rows.column_names if c != "sketch"}
         bits = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
-        found = [np.zeros((2, 0), np.int64)]
+        found = [np.zeros((3, 0), np.int64)]
         active, step = np.arange(len(rows)), 0
         while len(active):
             step += 1
@@ -236,12 +273,19 @@ def alike_pairs(open_: DataFrame, percent: int) -> DataFrame:
             meet &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
             a, b = a[meet], b[meet]
             differing = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-            alike = differing * (100 + percent) <= (n[meet] + m[meet]) * (100 - percent)
-            found.append(np.stack([a[alike], b[alike]]))
-        a, b = np.concatenate(found, axis=1)
-        swap = column["node"][a] > column["node"][b]
-        a, b = np.where(swap, b, a), np.where(swap, a, b)
-        return pa.RecordBatch.from_arrays([pa.array(column[c][side]) for side in (a, b) for c in ends], names)
+            parts = 1 << (column["shingle"][a] >> 53 & 15)
+            alike = differing * parts * (100 + percent) <= (n[meet] + m[meet]) * (100 - percent)
+            found.append(np.stack([a[alike], b[alike], differing[alike]]))
+        a, b, differing = np.concatenate(found, axis=1)
+        if nearest:
+            one, pair = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
+            order = np.lexsort((differing[pair], column["component"][one], column["meeting"][one]))
+            group = np.stack([column["meeting"][one], column["component"][one]])[:, order]
+            best = np.unique(pair[order][np.append(True, (group[:, 1:] != group[:, :-1]).any(axis=0))[: len(order)]])
+            a, b = a[best], b[best]
+        # Two sets often meet by several shingles.
+        a, b = np.unique(np.sort(column["node"][np.stack([a, b])], axis=0), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -256,34 +300,49 @@ def alike_pairs(open_: DataFrame, percent: int) -> DataFrame:
         if held is not None and len(held):
             yield compare(held)
 
-    names = ["a", "n_a", "last_a", "b", "n_b", "last_b"]
-    return open_.mapInArrow(whole_groups, ", ".join(f"{c} bigint" for c in names))
+    return open_.mapInArrow(whole_groups, "a bigint, b bigint")
+
 
+def sketches_allow(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sketches, over all parts that both sets are dealt into, differ by no more than a link allows."""
 
-def links_between(entries: DataFrame, components: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of different components.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            n_a, n_b, first_a, first_b = (batch.column(c).to_pylist() for c in range(2, 6))
+            for n, m, p, q, one, two in zip(n_a, n_b, first_a, first_b, batch.column(6), batch.column(7), strict=True):
+                parts = 1 << halvings(min(n, m))
+                x, y = (own.values.to_numpy().view(np.uint64)[(parts - first) * WORDS :][: parts * WORDS] for first, own in ((p, one), (q, two)))
+                keep.append(int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + percent) <= (n + m) * (100 - percent))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda name: sketches.select(*(F.col(c).alias(alias) for c, alias in (("node", name), ("n_shingles", f"n_{name}"), ("first_part", f"first_{name}"), ("sketches", f"sketches_{name}"))))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", "n_a", "n_b", "first_a", "first_b", "sketches_a", "sketches_b").mapInArrow(compare, "a bigint, b bigint")
+
+
+def links_between(entries: DataFrame, components: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
+    """Links between sets of different components; with ``nearest`` only some of them.
 
     Of the components that share a shingle the largest stays passive: a link
     between two components has an end in another one.
     """
-    labelled = entries.join(components, "node", "left").select("shingle", "node", "n_shingles", "last", F.coalesce("component", "node").alias("component"))
+    labelled = entries.join(components, "node", "left").select("shingle", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     per_component = labelled.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = per_component.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("k"), F.sum("n").alias("n")).where("k > 1")
     largest = largest.select("shingle", F.col("top.component").alias("largest"), F.ceil(F.col("n") / GROUP_SETS).alias("blocks"))
     # Sets that share a frequent shingle are dealt into blocks, and each pair of blocks meets in a group of its own.
-    open_ = labelled.join(largest, "shingle").join(sketches, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    open_ = labelled.join(largest, "shingle").join(sketches.select("node", "first_part", "sketches"), "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    part = F.expr("shiftleft(1L, int(shiftright(shingle, 53) & 15))")
+    part = part + F.col("shingle").bitwiseAND(part - 1)
+    open_ = open_.withColumn("sketch", F.slice("sketches", ((part - F.col("first_part")) * WORDS + 1).cast("int"), F.lit(WORDS)))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
     open_ = open_.select("*", other).select(
         F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "shingle", (F.col("block") == F.col("other")).alias("same_block"),
-        "block", "node", "n_shingles", "last", "component", (F.col("component") == F.col("largest")).alias("passive"), "sketch",
+        "block", "node", "n_shingles", "component", (F.col("component") == F.col("largest")).alias("passive"), "sketch",
     )
-    pairs = alike_pairs(open_.repartition("meeting").sortWithinPartitions("meeting"), percent)
-    known = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
-    # Of the set whose first shingles end earlier, those that both have are all known.
-    ends_first = F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a")).otherwise(F.col("n_b"))
-    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / F.lit(100 + percent))
-    rest = F.ceil(ends_first * percent / F.lit(100)) - 1
-    possible = known.where(F.col("shared") + rest >= overlap).select("a", "b")
+    pairs = alike_pairs(open_.repartition("meeting").sortWithinPartitions("meeting"), percent, nearest)
+    possible = sketches_allow(pairs.distinct(), sketches, percent)
     folder = fresh_dir(sets.sparkSession, "possible-links")
     possible.write.parquet(folder)
     possible = sets.sparkSession.read.schema(possible.schema).parquet(folder)
@@ -315,16 +374,20 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     first = stored(prefixes(docs, frequent_shingles(docs, size), size, percent), "first-shingles")
-    one = F.min(F.struct("doc_id", "n_shingles", "firsts", "sketch")).alias("one")
+    one = F.min(F.struct("doc_id", "n_shingles", "firsts", "sketches", "first_part")).alias("one")
     nodes = first.where("doc_id is not null and node is not null").groupBy("node").agg(one)
-    nodes = stored(nodes.select("node", "one.*", F.element_at("one.firsts", -1).alias("last")), "sets")
-
-    # First shingles that two different sets share.
-    entries = nodes.select("node", "n_shingles", "last", F.explode("firsts").alias("shingle"))
-    entries = entries.withColumn("sharing", F.count("*").over(Window.partitionBy("shingle"))).where("sharing > 1")
+    nodes = stored(nodes.select("node", "one.*"), "sets")
+
+    # First shingles that a set shares with another one whose size allows a link: by size, the next smaller or larger is such a one.
+    entries = nodes.select("node", "n_shingles", F.explode("firsts").alias("shingle"))
+    of_shingle = Window.partitionBy("shingle")
+    by_size = of_shingle.orderBy("n_shingles")
+    around = {"sharing": F.count("*").over(of_shingle), "smaller": F.lag("n_shingles").over(by_size), "larger": F.lead("n_shingles").over(by_size)}
+    n = F.col("n_shingles")
+    entries = entries.withColumns(around).where((100 * F.col("smaller") >= percent * n) | (100 * n >= percent * F.col("larger"))).drop("smaller", "larger")
     entries = stored(entries, "shared-shingles")
-    sketches = nodes.select("node", "sketch")
-    nodes = nodes.drop("firsts", "sketch")
+    sketches = nodes.select("node", "n_shingles", "first_part", "sketches")
+    nodes = nodes.drop("firsts", "first_part", "sketches")
 
     # Each such set meets others that share its first shared shingle. Groups that take several tasks are
     # dealt a second time, in another way, which connects the tasks.
@@ -354,9 +417,13 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     together = dealt("one", 1).union(again).select("node", "shingles", "key", "part").repartition("key", "part").sortWithinPartitions("key", "part")
     near = stored(task_links(together, percent), "links")
     components = stored(connected_components(near, "a", "b"), "components")
-    rest = stored(links_between(entries, components, sketches, sets, percent), "links")
-    if not rest.isEmpty():
-        components = stored(connected_components(near.union(rest), "a", "b"), "components")
+    few = entries.groupBy("node", "n_shingles").agg(F.slice(F.array_sort(F.collect_list("shingle")), 1, NEAREST_SHINGLES).alias("few"))
+    few = few.select("node", "n_shingles", F.explode("few").alias("shingle"))
+    for some, nearest in ((few, True), (entries, False)):
+        more = stored(links_between(some, components, sketches, sets, percent, nearest), "links")
+        if not more.isEmpty():
+            near = near.union(more)
+            components = stored(connected_components(near, "a", "b"), "components")
 
     labelled = nodes.join(components, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))

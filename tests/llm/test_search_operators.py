@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,28 @@ def test_components_equal_brute_force(spark, families, monkeypatch, task_shingle
     assert sorted((r.doc_id or 0, r.component_id) for r in nameless if r.doc_id) == [(4, 4), (4, 4)]
 
 
+def test_sketches_tell_long_documents_apart(spark):
+    """Long texts that share frequent passages but are far from a link are not compared in full."""
+    rng = np.random.default_rng(8)
+    shared = rng.integers(1 << 63, size=900, dtype=np.uint64)
+    other = lambda n: rng.integers(1 << 63, size=n, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([shared, other(2100)])) for _ in range(12)]
+    sets.append(np.unique(np.concatenate([sets[0][:2900], other(300)])))  # links with the first, and has more shingles
+    rows = []
+    for node, own in enumerate(sets):
+        firsts, sketches = jaccard_join.first_in_parts(own, np.zeros(len(own), np.uint64), 85)
+        first_part = 1 << jaccard_join.halvings(int(jaccard_join.least_overlap(len(own), 85)))
+        for shingle in firsts.tolist():
+            part = 1 << (shingle >> 53 & 15)
+            part += shingle & (part - 1)
+            sketch = sketches[(part - first_part) * jaccard_join.WORDS :][: jaccard_join.WORDS].tolist()
+            rows.append((shingle, shingle, True, 0, node, len(own), node, False, sketch))
+    columns = "meeting long, shingle long, same_block boolean, block long, node long, n_shingles long, component long, passive boolean, sketch array<long>"
+    meetings = spark.createDataFrame(rows, columns).repartition(2, "meeting").sortWithinPartitions("meeting")
+    for nearest in (False, True):
+        assert {tuple(r) for r in jaccard_join.alike_pairs(meetings, 85, nearest).collect()} == {(0, 12)}
+
+
 def test_repeated_passages_are_cut_once(spark):
     rng = random.Random(4)
     words = lambda n: " ".join("".join(rng.choices("abcdeiost", k=6)) for _ in range(n))
