@@ -183,15 +183,20 @@ def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size: int
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect all sets of a task which links among them connect."""
     sizes = np.array([len(s) for s in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    flat = np.concatenate(sets)
     order = np.argsort(flat, kind="stable")
-    new = np.concatenate([[True], flat[order][1:] != flat[order][:-1]])
+    flat = flat[order]
+    new = np.concatenate([[True], flat[1:] != flat[:-1]])
     lists = np.flatnonzero(new)
     list_sizes = np.diff(lists, append=len(flat))
-    list_of = np.empty(len(flat), np.int64)
-    list_of[order] = np.cumsum(new) - 1
-    holders = owner[order]
-    keys = (np.cumsum(new) - 1) * len(sets) + holders  # ascending: a list's holders are in order
+    del flat  # large, as are the other arrays with an entry per shingle
+    list_of_sorted = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    list_of = np.empty_like(list_of_sorted)
+    list_of[order] = list_of_sorted
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
+    keys = list_of_sorted * np.int64(len(sets)) + holders  # ascending: a list's holders are in order
+    del list_of_sorted
     begins = np.concatenate([[0], np.cumsum(sizes)])
     group, links = np.arange(len(sets)), []
     for x in range(len(sets)):
@@ -214,7 +219,7 @@ def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int = PERCE
             some = some[group[some] != group[x]]
             if not len(some):
                 continue
-            probe = long[None, :] * len(sets) + some[:, None]
+            probe = long[None, :] * np.int64(len(sets)) + some[:, None]
             hit = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
             overlap = count[some] + (keys[hit] == probe).sum(axis=1)
             for y in some[100 * overlap >= percent * (sizes[some] + sizes[x] - overlap)]:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+HASHED_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
@@ -112,12 +113,15 @@ def words(texts: Texts, fold_case: bool = False, breaks: np.ndarray = IS_SPACE)
     after[bounds[1:][bounds[1:] > 0] - 1] = True
     starts = np.flatnonzero(before & ~space)
     ends = np.flatnonzero(after & ~space) + 1
-    if len(starts):
-        up, down = powers(max(20, int(len(data) - 1).bit_length()))
-        sums = np.add.reduceat(_byte_values(fold_case, breaks.tobytes())[data] * up[: len(data)], starts)
-        hashes = mixed(sums * down[starts])
-    else:
-        hashes = np.zeros(0, _U)
+    hashes, values, word = np.empty(len(starts), _U), _byte_values(fold_case, breaks.tobytes()), 0
+    while word < len(starts):
+        # Each byte takes 16 more here, so only some words are hashed at a time.
+        begin = int(starts[word])
+        last = max(word + 1, int(np.searchsorted(ends, begin + HASHED_BYTES, "right")))
+        some, at = data[begin : ends[last - 1]], starts[word:last] - begin
+        up, down = powers(max(HASHED_BYTES.bit_length() - 1, int(len(some) - 1).bit_length()))
+        hashes[word:last] = mixed(np.add.reduceat(values[some] * up[: len(some)], at) * down[at])
+        word = last
     return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
 
 

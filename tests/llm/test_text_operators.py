@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from beatlens.llm import outliers, packing, quality_model, repair_store
+from beatlens.llm.text_arrays import powers, slices, words
 from beatlens.llm.text_stats import with_text_counts
 from beatlens.llm.token_ids import Encoder, tokenizer_file
 
@@ -172,3 +175,25 @@ def test_islands_return_a_whole_packing(spark):
     pieces = np.bincount(np.random.default_rng(1).integers(300, 1100, 400), minlength=2049)
     found = packing.search(spark, pieces, islands=4, rounds=2)
     assert np.array_equal(np.bincount([size for p, n in found for size in p * n], minlength=2049), pieces)
+
+
+def test_words_are_hashed_alike_wherever_they_stand():
+    # Texts made up for the test; one word is longer than what is hashed at a time.
+    long = "x" * 200_000
+    (part,) = slices(pa.array([" ".join(["one", "Two"] * 80_000), None, f"two {long} one {long}"]), 1 << 21)
+    found = words(part, fold_case=True)
+    one, two = found.hashes[:2].tolist()
+    many, last = found.hashes[:160_000], found.hashes[160_000:].tolist()
+    assert found.offsets.tolist() == [0, 160_000, 160_000, 160_004]
+    assert set(many[::2].tolist()) == {one} and set(many[1::2].tolist()) == {two}
+    assert last == [two, last[1], one, last[1]] and len({one, two, last[1]}) == 3
+
+
+def test_words_are_found_in_little_memory():
+    (part,) = slices(pa.array([" ".join(["some", "words"] * 90_000)]), 1 << 21)
+    powers.cache_clear()  # the tables for hashing count as well
+    tracemalloc.start()
+    words(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(part.data)
