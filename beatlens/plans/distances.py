report_changes_after_refresh: share passes between the reports

Symptom: each of the eight reports searched all incidents anew, for both states of the table, and the extract's lines were split three times.
Evidence: over 2.4 million incidents the query read 43.8 million rows and took 95 to 97 CPU seconds; station distances were computed once for the report by year and again for the one by division.
Fix: the incidents that the descent and distance reports are about are picked out once, distances are computed once for both of their reports, and the fields of split lines are kept for records and quarantine.
Effect: at 1 GB of input CPU 1626 -> 1124 s, shuffle 0.40 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.81 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 7726 -> 5157 s, shuffle 29.75 -> 29.59 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 17.07 GB, longest task 35 -> 54 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1424 -> 991 s, shuffle 0.40 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.81 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -68,16 +68,20 @@ def summarize_distances(distances: DataFrame, by: str) -> DataFrame:
     )
 
 
-def assigned_distance_by_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """year, mean_distance_km, n; ascending year."""
-    return sort_small(summarize_distances(assigned_distances(incidents, stations), "year"), "year")
+def assigned_distance_by_year(incidents: DataFrame, stations: DataFrame, distances: DataFrame | None = None) -> DataFrame:
+    """year, mean_distance_km, n; ascending year. ``distances``: the
+    ``assigned_distances`` of the incidents, when they are already known."""
+    if distances is None:
+        distances = assigned_distances(incidents, stations)
+    return sort_small(summarize_distances(distances, "year"), "year")
 
 
-def assigned_distance_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """division, mean_distance_km, n; largest n first, then division."""
-    return sort_small(
-        summarize_distances(assigned_distances(incidents, stations), "division"), F.col("n").desc(), F.col("division").asc()
-    )
+def assigned_distance_by_division(incidents: DataFrame, stations: DataFrame, distances: DataFrame | None = None) -> DataFrame:
+    """division, mean_distance_km, n; largest n first, then division.
+    ``distances`` as in ``assigned_distance_by_year``."""
+    if distances is None:
+        distances = assigned_distances(incidents, stations)
+    return sort_small(summarize_distances(distances, "division"), F.col("n").desc(), F.col("division").asc())
 
 
 def distance_by_division_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
@@ -139,18 +143,20 @@ def nearest_station_per_record(incidents: DataFrame, stations: DataFrame) -> Dat
     return best.select("dr_no", "year", "prec", "division", "distance_m")
 
 
-def nearest_distance_by_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """year, mean_distance_km, n (record numbers); ascending year."""
-    return sort_small(summarize_distances(nearest_station_per_record(incidents, stations), "year"), "year")
+def nearest_distance_by_year(incidents: DataFrame, stations: DataFrame, distances: DataFrame | None = None) -> DataFrame:
+    """year, mean_distance_km, n (record numbers); ascending year. ``distances``:
+    the ``nearest_station_per_record`` of the incidents, when already known."""
+    if distances is None:
+        distances = nearest_station_per_record(incidents, stations)
+    return sort_small(summarize_distances(distances, "year"), "year")
 
 
-def nearest_distance_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """division (of the nearest station), mean_distance_km, n; largest n first."""
-    return sort_small(
-        summarize_distances(nearest_station_per_record(incidents, stations), "division"),
-        F.col("n").desc(),
-        F.col("division").asc(),
-    )
+def nearest_distance_by_division(incidents: DataFrame, stations: DataFrame, distances: DataFrame | None = None) -> DataFrame:
+    """division (of the nearest station), mean_distance_km, n; largest n first.
+    ``distances`` as in ``nearest_distance_by_year``."""
+    if distances is None:
+        distances = nearest_station_per_record(incidents, stations)
+    return sort_small(summarize_distances(distances, "division"), F.col("n").desc(), F.col("division").asc())
 
 
 def assigned_vs_nearest_mismatch(incidents: DataFrame, stations: DataFrame) -> DataFrame:

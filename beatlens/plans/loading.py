@@ -151,11 +151,9 @@ def refresh_incidents(
     ``out_dir`` (``mode="overwrite"`` replaces earlier output; it can't be the
     folder that ``incidents`` is read from) and returned read back.
     """
-    marked = mark_headers(lines.select("file_name", "line_no", "line", F.col("line").alias("source_line")))
-    parsed = parse_marked_lines(marked, keep=("source_line",))
-    numberless = parsed.records.where("dr_no is null").select(
-        "file_name", "line_no", F.col("source_line").alias("line"), F.lit("no record number").alias("reason")
-    )
+    marked = mark_headers(lines.select("file_name", "line_no", "line"))
+    parsed = parse_marked_lines(marked, keep=("line",), split_once=True)
+    numberless = parsed.records.where("dr_no is null").select("file_name", "line_no", "line", F.lit("no record number").alias("reason"))
     write_parquet(parsed.quarantine.unionByName(numberless), quarantine_dir, mode=mode)
 
     last = F.max_by(F.struct(*INCIDENT_NAMES), F.struct("file_name", "line_no")).alias("last")

@@ -8,18 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlens.functions.codes import is_firearm, is_located
 from beatlens.operators.ranking import sort_small
 from beatlens.operators.setops import symmetric_except_all
 from beatlens.plans.day_parts import day_part_counts_wide
 from beatlens.plans.distances import (
     assigned_distance_by_division,
     assigned_distance_by_year,
+    assigned_distances,
     nearest_distance_by_division,
     nearest_distance_by_year,
+    nearest_station_per_record,
 )
 from beatlens.plans.loading import run_refresh_incidents
 from beatlens.plans.months import BUSIEST_MONTHS_HEADER, busiest_months
-from beatlens.plans.zips import descent_in_poorest_zips, descent_in_richest_zips
+from beatlens.plans.zips import REPORT_YEAR, descent_in_poorest_zips, descent_in_richest_zips, is_victim_of
 from beatlens.sources import tables
 from beatlens.sources.csv_files import CSV_OPTIONS, write_csv
 
@@ -35,6 +38,8 @@ HEADERS = {
     "q42b": ("DIVISION", "Mean Distance From Closest (km)", "#"),
 }
 FIELDS = 4
+# What the descent and distance reports read of an incident.
+PICKED_COLUMNS = ("dr_no", "date_rptd", "area", "vict_descent", "weapon_used_cd", "lat", "lon")
 
 
 def published_file(spark: SparkSession, folder: str, report: str) -> DataFrame:
@@ -52,16 +57,24 @@ def published_file(spark: SparkSession, folder: str, report: str) -> DataFrame:
 
 
 def all_reports(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
-    """The published reports by the name of their file."""
+    """The published reports by the name of their file.
+
+    The descent and distance reports are about a small part of the incidents, which is
+    picked out once; distances are computed once for the reports by year and by division.
+    """
+    armed = is_firearm("weapon_used_cd") & is_located("lat", "lon")
+    some = tables.set_aside(incidents.where(armed | is_victim_of(REPORT_YEAR)).select(*PICKED_COLUMNS), "reported_incidents")
+    assigned = tables.set_aside(assigned_distances(some, stations).select("year", "division", "distance_m"), "assigned_distances")
+    nearest = tables.set_aside(nearest_station_per_record(some, stations).select("year", "division", "distance_m"), "nearest_distances")
     return {
         "q1": sort_small(busiest_months(incidents), "year", "row_number"),
         "q2": day_part_counts_wide(incidents),
-        "q3_top": descent_in_richest_zips(incidents, geocodes, zip_income),
-        "q3_tail": descent_in_poorest_zips(incidents, geocodes, zip_income),
-        "q41a": assigned_distance_by_year(incidents, stations),
-        "q41b": assigned_distance_by_division(incidents, stations),
-        "q42a": nearest_distance_by_year(incidents, stations),
-        "q42b": nearest_distance_by_division(incidents, stations),
+        "q3_top": descent_in_richest_zips(some, geocodes, zip_income),
+        "q3_tail": descent_in_poorest_zips(some, geocodes, zip_income),
+        "q41a": assigned_distance_by_year(some, stations, assigned),
+        "q41b": assigned_distance_by_division(some, stations, assigned),
+        "q42a": nearest_distance_by_year(some, stations, nearest),
+        "q42b": nearest_distance_by_division(some, stations, nearest),
     }
 
 

@@ -8,7 +8,7 @@ so the incident side is never shuffled for these joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlens.functions.codes import descent_label, money_to_int, zip_code
@@ -78,14 +78,19 @@ def ungeocoded_incidents(incidents: DataFrame, geocodes: DataFrame) -> DataFrame
     )
 
 
-def _victims_in_year(incidents: DataFrame, year: int) -> DataFrame:
+def is_victim_of(year: int) -> Column:
+    """The incident was reported in ``year`` and its victim's descent is known."""
     # The strict format puts the year at characters 7-10; testing them first
     # skips the date parse for other years.
-    return incidents.where(
+    return (
         (F.substring("date_rptd", 7, 4) == F.lit(f"{year:04d}"))
         & F.col("vict_descent").isNotNull()
         & (report_year("date_rptd") == year)
-    ).select("lat", "lon", "vict_descent")
+    )
+
+
+def _victims_in_year(incidents: DataFrame, year: int) -> DataFrame:
+    return incidents.where(is_victim_of(year)).select("lat", "lon", "vict_descent")
 
 
 def _descent_in_chosen(incidents: DataFrame, geocodes: DataFrame, chosen: DataFrame, year: int) -> DataFrame:

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlens.sources.tables import INCIDENT_COLUMNS, broadcast_if_bounded
+from beatlens.sources.tables import INCIDENT_COLUMNS, broadcast_if_bounded, set_aside
 
 # One CSV field: quoted (doubled quotes inside) or bare, where quotes may stand
 # in pairs. Possessive quantifiers keep the regex engine linear on long fields.
@@ -90,18 +90,21 @@ def parse_lines(lines: DataFrame, columns=INCIDENT_COLUMNS) -> ParsedLines:
     return parse_marked_lines(mark_headers(lines.select("file_name", "line_no", "line")), columns)
 
 
-def parse_marked_lines(marked: DataFrame, columns=INCIDENT_COLUMNS, keep: tuple[str, ...] = ()) -> ParsedLines:
-    """As ``parse_lines`` for lines that already carry ``is_header``; the records also get the columns ``keep``."""
+def parse_marked_lines(marked: DataFrame, columns=INCIDENT_COLUMNS, keep: tuple[str, ...] = (), split_once: bool = False) -> ParsedLines:
+    """As ``parse_lines`` for lines that already carry ``is_header``; the records also get the columns ``keep``.
+
+    With ``split_once`` the lines are split now and their fields kept in the shared folder. That pays when records and
+    quarantine are both read, as splitting costs far more than reading the fields.
+    """
     n = len(columns)
     body = marked.where(~F.col("is_header") & (F.col("line") != ""))
     well_formed = F.col("line").rlike(LINE_SHAPE)
     checked = body.select(
-        "file_name",
-        "line_no",
-        "line",
-        *keep,
+        *dict.fromkeys(("file_name", "line_no", "line", *keep)),
         F.when(well_formed, csv_fields(F.col("line"))).alias("_fields"),
     )
+    if split_once:
+        checked = set_aside(checked, "split_lines")
     ok = F.col("_fields").isNotNull() & (F.size("_fields") == n)
     records = checked.where(ok).select("file_name", "line_no", *keep, *typed_record(F.col("_fields"), columns))
     quarantine = checked.where(~ok).select(

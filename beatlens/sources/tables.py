@@ -128,3 +128,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared working folder."""
     return f"{shared_root(spark)}/beatlens/{name}-{uuid.uuid4().hex}"
+
+
+def set_aside(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` computed once and kept as Parquet in the shared folder, for several results to read."""
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,8 +7,8 @@ from collections import Counter
 
 import pytest
 
-from beatlens.plans import distances, jobs, loading, locations, models, publishing
-from beatlens.sources import tables
+from beatlens.plans import distances, jobs, loading, locations, models, publishing, zips
+from beatlens.sources import csv_text, tables
 from beatlens.sources.csv_files import CSV_OPTIONS
 from tests.test_edge_cases import incidents
 
@@ -152,3 +152,41 @@ def test_job_documents_as_rows_of_a_table(spark, scratch_dir):
     spark.createDataFrame(documents, "app_id string, document string").write.parquet(f"{scratch_dir}/jobs")
     found = jobs.load_job_json(spark, f"{scratch_dir}/jobs", archive=True).select("app_id", "job_id", "name", "stage_ids")
     assert rows(found) == rows(spark.createDataFrame([("007", 2, "b", [3, 1]), ("007", 2, None, None), ("9", 4, None, None), ("10", None, None, None)], found.schema))
+
+
+def test_distance_and_descent_reports_search_the_incidents_once(spark, scratch_dir):
+    # Rows made up for the test: firearm, place, date or descent missing in turn, one row twice.
+    day = {2014: "06/01/2014 12:00:00 AM", 2015: "06/01/2015 12:00:00 AM"}
+    gun = {"weapon_used_cd": 101, "area": 1, "lat": 34.0, "lon": -118.0, "date_rptd": day[2014], "vict_descent": "W"}
+    odd = [{}, {}, {"weapon_used_cd": None}, {"lat": 0.0}, {"date_rptd": None}, {"area": 9}, {"lat": 34.1}]
+    victims = [{"weapon_used_cd": None, "date_rptd": day[2015]}, {"date_rptd": day[2015], "vict_descent": None}, {"date_rptd": day[2015], "lat": 34.1}]
+    incidents(spark, *(gun | {"dr_no": i // 2} | x for i, x in enumerate(odd + victims))).write.parquet(f"{scratch_dir}/incidents")
+    table = spark.read.parquet(f"{scratch_dir}/incidents")
+    geocodes = spark.createDataFrame([(34.0, -118.0, "90001"), (34.1, -118.0, "90002")], "lat double, lon double, zipcode string")
+    incomes = spark.createDataFrame([(90001, "A", "$5"), (90002, "B", "$7")], "zip_code bigint, community string, estimated_median_income string")
+    stations = spark.createDataFrame([(1, 1, "A", -118.0, 34.0), (2, 2, "B", -118.0, 34.1)], "fid bigint, prec bigint, division string, x double, y double")
+
+    reports = publishing.all_reports(table, geocodes, incomes, stations)
+    assert {name for name, report in reports.items() if set(report.inputFiles()) & set(table.inputFiles())} == {"q1", "q2"}
+    alone = {
+        "q3_top": zips.descent_in_richest_zips(table, geocodes, incomes),
+        "q3_tail": zips.descent_in_poorest_zips(table, geocodes, incomes),
+        "q41a": distances.assigned_distance_by_year(table, stations),
+        "q41b": distances.assigned_distance_by_division(table, stations),
+        "q42a": distances.nearest_distance_by_year(table, stations),
+        "q42b": distances.nearest_distance_by_division(table, stations),
+    }
+    assert all(report.count() for report in alone.values())
+    assert {name: reports[name].collect() for name in alone} == {name: report.collect() for name, report in alone.items()}
+
+
+def test_lines_split_once_give_the_same_records(spark, scratch_dir):
+    # Lines made up for the test.
+    lines = [("a", 1, "h,i"), ("a", 2, '1,"x, ""y"""'), ("a", 2, '1,"x, ""y"""'), ("a", 3, "2,"), ("a", 4, ""), ("a", 5, '3,"x'), ("a", 6, "1,2,3"), ("a", 7, None)]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{scratch_dir}/lines")
+    table = spark.read.parquet(f"{scratch_dir}/lines")
+    columns = (("id", "int"), ("name", "string"))
+    once, each = (csv_text.parse_marked_lines(csv_text.mark_headers(table), columns, split_once=x) for x in (True, False))
+    assert rows(once.records) == rows(each.records) == [("a", 2, 1, 'x, "y"'), ("a", 2, 1, 'x, "y"'), ("a", 3, 2, None)]
+    assert rows(once.quarantine) == rows(each.quarantine)
+    assert not set(once.records.inputFiles()) & set(table.inputFiles())
