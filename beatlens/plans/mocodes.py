mocode_rules: split and deal out the code lists once

Symptom: finding the code sets read the incidents three times and shuffled all code lists twice.
Evidence: over 2.4 million incidents the query read 11.6 million rows and shuffled 134 MB; FPGrowth asks its input for its number of partitions, which runs the shuffle, and then runs it again for the rows.
Fix: the dealt-out lists are kept on disk while FPGrowth goes over them and released afterwards; rows with codes are counted without splitting their text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5740 -> 4539 s, shuffle 1.53 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 1.82 GB, longest task 74 -> 62 s, peak JVM execution memory of a task 70 -> 69 MB; at 6 GB of input CPU 10612 -> 8657 s, shuffle 9.94 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 26.26 -> 11.15 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 5731 -> 4944 s, shuffle 1.54 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 10.85 -> 1.82 GB, longest task 74 -> 72 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,17 @@ def mocode_rules(incidents: DataFrame, least_rows: int = LEAST_ROWS, least_share
     """
     spark = incidents.sparkSession
     codes = F.filter(F.array_distinct(F.split("mocodes", " +")), lambda c: c != "")
-    rows = incidents.where("mocodes is not null").select(codes.alias("items")).where("size(items) > 0")
-    total = rows.count()
+    listed = incidents.where(F.trim("mocodes") != "")
+    total = listed.count()
     least = max(least_rows, -(-total // round(1 / least_share)))
+    # FPGrowth goes over its rows several times. Kept on disk, they are split and dealt out only once.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // TASK_ROWS))
+    spread = listed.select(codes.alias("items")).repartition(tasks).persist(StorageLevel.DISK_ONLY)
     # Half a row less, so that rounding can't move the bound.
-    spread = rows.repartition(max(spark.sparkContext.defaultParallelism, -(-total // TASK_ROWS)))
     model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(spread)
     folder = tables.fresh_dir(spark, "code_sets")
     model.freqItemsets.select(F.array_sort("items").alias("codes"), F.col("freq").alias("n")).write.parquet(folder)
+    spread.unpersist()
     sets = spark.read.schema("codes array<string>, n bigint").parquet(folder).where(F.col("n") >= least)
 
     # Each set with one of its codes taken out.

@@ -122,3 +122,19 @@ def test_tasks_that_search_code_sets_get_few_rows(spark, monkeypatch):
     found = {(r.if_codes, r.then_code, r.n) for r in mocodes.mocode_rules(table).collect()}
     assert found == {("0344", "1822", 400), ("1822", "0344", 400)}
     assert sum(sizes) == 400 and max(sizes) <= 40
+
+
+def test_code_lists_are_read_once_to_count_and_once_to_search(spark):
+    # Texts made up for the test: repeated codes, spaces only, other white space, none.
+    texts = ["0344 1822", " 1822  0344 0344", "0344\t 1822", "", "  ", None]
+    read = spark.sparkContext.accumulator(0)
+
+    def text(i):
+        read.add(1)
+        return texts[i % len(texts)]
+
+    numbered_rows = spark.range(60).select(F.col("id").cast("int").alias("i"))
+    table = numbered_rows.select(F.udf(text, "string").asNondeterministic()("i").alias("mocodes"))
+    found = {(r.if_codes, r.then_code, r.n) for r in mocodes.mocode_rules(table).collect()}
+    assert found == {("0344", "1822", 20), ("1822", "0344", 20), ("0344\t", "1822", 10), ("1822", "0344\t", 10)}
+    assert read.value <= 2 * 60
